@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.functions import epoch_to_timestamp
+from isobar.operators.flatten import accepted, current_candidates
 from isobar.operators.flatten import rejected_rows as all_rejects
 from isobar.operators.parse import OK, payload_summary
-from isobar.plans.common import accepted_rows, messages, records
+from isobar.plans.common import FEED_SQL, accepted_rows, messages, records
 from isobar.schemas import RECORD_ID, payload_schema
-from isobar.operators.flatten import accepted, current_candidates
 
 REJECT_ID = ["target", *RECORD_ID, "pos"]
 
@@ -103,3 +103,72 @@ def rows_per_message(spark: SparkSession, folder: str) -> DataFrame:
 def message_records(spark: SparkSession, folder: str) -> DataFrame:
     """Broker records as stored, one per identity (used by feed audits)."""
     return messages(spark, folder)
+
+
+# Reference SQL (DuckDB) stating what each job returns; tests compare against it.
+
+PARSE_PAYLOADS_SQL = FEED_SQL + """
+SELECT topic, "partition", "offset", status, lat, lon,
+  CASE WHEN json_type(body, '$.current.dt') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(body, '$.current.dt') AS BIGINT) END AS current_dt,
+  CASE WHEN json_type(body, '$.hourly') = 'ARRAY' THEN CAST(json_array_length(body, '$.hourly') AS INTEGER) END AS n_hourly,
+  CASE WHEN json_type(body, '$.minutely') = 'ARRAY' THEN CAST(json_array_length(body, '$.minutely') AS INTEGER) END AS n_minutely
+FROM parsed
+"""
+
+CURRENT_ROWS_SQL = FEED_SQL + """
+SELECT topic, "partition", "offset", lat, lon, "timestamp", temp, humidity, description FROM current_accepted
+"""
+
+HOURLY_ROWS_SQL = FEED_SQL + """
+SELECT topic, "partition", "offset", pos, lat, lon, "timestamp", temp, feels_like, wind_speed, wind_gust,
+       clouds, uvi, rain, snow, pop, humidity, description
+FROM hourly_accepted
+"""
+
+MINUTE_ROWS_SQL = FEED_SQL + """
+SELECT topic, "partition", "offset", pos, lat, lon, "timestamp", precipitation FROM minute_accepted
+"""
+
+_REJECTS_CTE = """,
+rejects AS (
+  SELECT 'current' AS target, topic, "partition", "offset", 0 AS pos, 'malformed_json' AS reason
+  FROM parsed WHERE status = 'malformed_json'
+  UNION ALL
+  SELECT 'current', topic, "partition", "offset", pos, 'null_key' FROM current_candidates
+  WHERE lat IS NULL OR lon IS NULL OR "timestamp" IS NULL
+  UNION ALL
+  SELECT 'hourly', topic, "partition", "offset", pos, 'null_key' FROM hourly_candidates
+  WHERE lat IS NULL OR lon IS NULL OR "timestamp" IS NULL
+  UNION ALL
+  SELECT 'minute', topic, "partition", "offset", pos, 'null_key' FROM minute_candidates
+  WHERE lat IS NULL OR lon IS NULL OR "timestamp" IS NULL
+)"""
+
+REJECTED_ROWS_SQL = FEED_SQL + _REJECTS_CTE + """
+SELECT target, topic, "partition", "offset", CAST(pos AS INTEGER) AS pos, reason FROM rejects
+"""
+
+REJECT_SUMMARY_SQL = FEED_SQL + _REJECTS_CTE + """
+SELECT target, reason, count(*) AS rejected, count(DISTINCT (topic, "partition", "offset")) AS records
+FROM rejects GROUP BY target, reason
+"""
+
+ROWS_PER_MESSAGE_SQL = FEED_SQL + _REJECTS_CTE + """
+SELECT p.topic, p."partition", p."offset",
+  CAST((SELECT count(*) FROM current_accepted c WHERE c.topic = p.topic AND c."partition" = p."partition" AND c."offset" = p."offset") AS INTEGER) AS current_rows_n,
+  CAST((SELECT count(*) FROM hourly_accepted c WHERE c.topic = p.topic AND c."partition" = p."partition" AND c."offset" = p."offset") AS INTEGER) AS hourly_rows_n,
+  CAST((SELECT count(*) FROM minute_accepted c WHERE c.topic = p.topic AND c."partition" = p."partition" AND c."offset" = p."offset") AS INTEGER) AS minute_rows_n,
+  CAST((SELECT count(*) FROM rejects c WHERE c.topic = p.topic AND c."partition" = p."partition" AND c."offset" = p."offset") AS INTEGER) AS rejected_n
+FROM parsed p
+"""
+
+CURRENT_ROWS_FLOAT32_SQL = FEED_SQL + """
+SELECT c.topic, c."partition", c."offset",
+  CAST(CAST(c.lat AS FLOAT) AS DOUBLE) AS lat, CAST(CAST(c.lon AS FLOAT) AS DOUBLE) AS lon, c."timestamp",
+  CASE WHEN json_type(p.body, '$.current.temp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+       THEN (CAST(CAST(CAST(json_extract(p.body, '$.current.temp') AS DOUBLE) AS FLOAT) AS DOUBLE)
+             - CAST(273.15 AS DOUBLE)) * 9 / 5 + 32 END AS temp,
+  CAST(CAST(c.humidity AS FLOAT) AS DOUBLE) AS humidity, c.description
+FROM current_accepted c JOIN parsed p USING (topic, "partition", "offset")
+"""

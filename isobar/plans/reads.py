@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobar.operators import reads
-from isobar.plans.common import accepted_rows, current_table, hourly_table, minute_table
+from isobar.plans.common import SERIES_SQL, accepted_rows, current_table, hourly_table, minute_table
 from isobar.schemas import CURRENT, HOURLY, MINUTE
 
 
@@ -85,3 +85,67 @@ def latest_forecast_per_location(spark: SparkSession, folder: str) -> DataFrame:
         "lat", "lon", "timestamp", "partition", "offset", "temp", "feels_like", "pop", "rain", "snow",
         "wind_speed", "description",
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns; tests compare against it.
+_HOURLY_COLS = 'lat, lon, "timestamp", temp, feels_like, wind_speed, wind_gust, clouds, uvi, rain, snow, pop, humidity, description'
+
+HOURLY_EARLIEST_100_SQL = SERIES_SQL + f"""
+SELECT CAST(row_number() OVER (ORDER BY "timestamp", lat, lon) AS INTEGER) AS rank, {_HOURLY_COLS}
+FROM hourly_loaded QUALIFY rank <= 100
+"""
+
+CURRENT_LATEST_10_SQL = SERIES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, lat, lon) AS INTEGER) AS rank,
+       lat, lon, "timestamp", temp, humidity, description
+FROM current_loaded QUALIFY rank <= 10
+"""
+
+MINUTE_LATEST_60_SQL = SERIES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, lat, lon) AS INTEGER) AS rank,
+       lat, lon, "timestamp", precipitation
+FROM minute_loaded QUALIFY rank <= 60
+"""
+
+HOURLY_EARLIEST_PER_LOCATION_SQL = SERIES_SQL + """
+SELECT lat, lon, CAST(row_number() OVER (PARTITION BY lat, lon ORDER BY "timestamp") AS INTEGER) AS rank,
+       "timestamp", temp, feels_like, wind_speed, wind_gust, clouds, uvi, rain, snow, pop, humidity, description
+FROM hourly_loaded QUALIFY rank <= 100
+"""
+
+CURRENT_LATEST_PER_LOCATION_SQL = SERIES_SQL + """
+SELECT lat, lon, CAST(row_number() OVER (PARTITION BY lat, lon ORDER BY "timestamp" DESC) AS INTEGER) AS rank,
+       "timestamp", temp, humidity, description
+FROM current_loaded QUALIFY rank <= 10
+"""
+
+MINUTE_LATEST_PER_LOCATION_SQL = SERIES_SQL + """
+SELECT lat, lon, CAST(row_number() OVER (PARTITION BY lat, lon ORDER BY "timestamp" DESC) AS INTEGER) AS rank,
+       "timestamp", precipitation
+FROM minute_loaded QUALIFY rank <= 60
+"""
+
+TEMPERATURE_SERIES_SQL = SERIES_SQL + """
+SELECT lat, lon, "timestamp", temp FROM hourly_loaded
+QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY "timestamp") <= 100
+"""
+
+PRECIPITATION_SERIES_SQL = SERIES_SQL + """
+SELECT lat, lon, "timestamp", precipitation FROM minute_loaded
+QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY "timestamp" DESC) <= 60
+"""
+
+HOURLY_SINCE_SQL = SERIES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY "timestamp", lat, lon) AS INTEGER) AS rank,
+       lat, lon, "timestamp", temp, pop, rain, description
+FROM hourly_loaded WHERE "timestamp" >= TIMESTAMP '2026-04-09 00:00:00' QUALIFY rank <= 100
+"""
+
+LATEST_FORECAST_PER_LOCATION_SQL = SERIES_SQL + """,
+newest AS (
+  SELECT * FROM hourly_accepted
+  QUALIFY dense_rank() OVER (PARTITION BY lat, lon ORDER BY received DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT lat, lon, "timestamp", "partition", "offset", temp, feels_like, pop, rain, snow, wind_speed, description
+FROM newest QUALIFY row_number() OVER (PARTITION BY lat, lon, "timestamp" ORDER BY pos DESC) = 1
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isobar.operators.flatten import ARRIVAL_ORDER
 from isobar.operators.latest import merge_latest
-from isobar.plans.common import accepted_rows, latest_rows, upserted
+from isobar.plans.common import SERIES_SQL, accepted_rows, latest_rows, upserted
 from isobar.schemas import CURRENT, HOURLY, MINUTE
 from isobar.sources.tables import read_stored
 
@@ -75,3 +75,12 @@ def upsert_replay_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     rows = accepted_rows(spark, folder, "hourly", distinct=False).select(*HOURLY.columns, *ARRIVAL_ORDER)
     stored = read_stored(spark, folder, HOURLY)
     return load_batches(stored, [rows, rows], HOURLY)
+
+
+# Reference SQL (DuckDB) stating what each job returns; tests compare against it.
+CURRENT_LATEST_BY_KEY_SQL = SERIES_SQL + "\nSELECT * FROM current_latest"
+HOURLY_LATEST_BY_KEY_SQL = SERIES_SQL + "\nSELECT * FROM hourly_latest"
+MINUTE_LATEST_BY_KEY_SQL = SERIES_SQL + "\nSELECT * FROM minute_latest"
+CURRENT_UPSERT_SQL = SERIES_SQL + "\nSELECT * FROM current_loaded"
+HOURLY_UPSERT_SQL = SERIES_SQL + "\nSELECT * FROM hourly_loaded"
+MINUTE_UPSERT_SQL = SERIES_SQL + "\nSELECT * FROM minute_loaded"
