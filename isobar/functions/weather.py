@@ -47,3 +47,26 @@ def first_description(weather: Column | str) -> Column:
     ANSI mode is on.
     """
     return F.get(_col(weather), 0).getField("description")
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def wall_time_seconds(c: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00 of a zone-free UTC wall time (TIMESTAMP_NTZ)."""
+    return F.timestamp_diff("SECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(c))
+
+
+def instant_micros(c: Column | str) -> Column:
+    """Microseconds since the epoch of an instant (TIMESTAMP); zone-free."""
+    return F.unix_micros(_col(c))
+
+
+def utc_date(c: Column | str) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
+def utc_hour_start(c: Column | str) -> Column:
+    """Start of the UTC clock hour holding an instant, as an instant."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(c)) / 3600) * 3600)

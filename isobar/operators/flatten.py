@@ -46,22 +46,37 @@ def current_candidates(records: DataFrame) -> DataFrame:
     )
 
 
-def hourly_candidates(records: DataFrame, with_issue: bool = False) -> DataFrame:
+def hourly_candidates(records: DataFrame, with_issue: bool = False, last_per_time: bool = False) -> DataFrame:
     """One row per element of ``hourly``; none for an absent, null or empty array.
 
     With ``with_issue`` the record's observation time is carried as ``issued``
     so that forecasts can be related to the time they were made without a
-    join back to the observation rows.
+    join back to the observation rows. With ``last_per_time`` an element is
+    dropped when a later element of the same array has the same ``dt``; this
+    happens inside the record, before unnesting, so it needs no shuffle.
     """
     p = F.col("p")
     extra = [epoch_to_timestamp(p.current.dt).alias("issued")] if with_issue else []
+    if last_per_time:
+        arr = p.hourly
+        indexed = F.transform(arr, lambda e, i: F.struct(i.alias("pos"), e.alias("h")))
+        kept = F.filter(
+            indexed,
+            lambda x, i: ~F.coalesce(
+                F.exists(F.slice(arr, i + 2, F.greatest(F.size(arr), F.lit(1))), lambda y: y.dt == x.h.dt),
+                F.lit(False),
+            ),
+        )
+        generator = F.inline(kept)
+    else:
+        generator = F.posexplode(p.hourly).alias("pos", "h")
     exploded = _ok(records).select(
         *RECORD_ID,
         "received",
         _coord(p.lat).alias("lat"),
         _coord(p.lon).alias("lon"),
         *extra,
-        F.posexplode(p.hourly).alias("pos", "h"),
+        generator,
     )
     h = F.col("h")
     return exploded.select(
