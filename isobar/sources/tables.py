@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from isobar.operators.flatten import ARRIVAL_ORDER
 from isobar.operators.latest import latest_by_key, merge_latest
@@ -59,6 +60,19 @@ def ensure_rejects(spark: SparkSession, path: str) -> None:
     ).parquet(path)
 
 
+def stored_schema(spec: SeriesSpec):
+    """Layout of a Parquet series table: columns, arrival position and the day partition."""
+    schema = spec.struct()
+    fields = list(schema.fields) + [
+        T.StructField("received", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("day", T.DateType()),
+    ]
+    return T.StructType(fields)
+
+
 def _with_empty_position(df: DataFrame) -> DataFrame:
     types = {"received": "timestamp", "partition": "int", "offset": "bigint", "pos": "int"}
     return df.select("*", *[F.lit(None).cast(t).alias(c) for c, t in types.items()])
@@ -66,7 +80,7 @@ def _with_empty_position(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, spec: SeriesSpec, path: str, with_position: bool = False) -> DataFrame:
     """A Parquet series table, optionally with the arrival position of each row."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(stored_schema(spec)).parquet(path)
     cols = spec.columns + (list(ARRIVAL_ORDER) if with_position else [])
     return df.select(*cols)
 
@@ -82,7 +96,7 @@ def upsert_parquet(spark: SparkSession, rows: DataFrame, spec: SeriesSpec, path:
     """
     incoming = latest_by_key(rows.select(*spec.columns, *ARRIVAL_ORDER)).withColumn("day", F.to_date("timestamp"))
     days = incoming.select("day").distinct()
-    stored = spark.read.parquet(path).join(days, "day", "left_semi")
+    stored = spark.read.schema(stored_schema(spec)).parquet(path).join(days, "day", "left_semi")
     merged = merge_latest(stored, incoming, spec, keep_position=True).withColumn("day", F.to_date("timestamp"))
     (
         merged.write.mode("overwrite")
