@@ -172,3 +172,32 @@ SELECT c.topic, c."partition", c."offset",
   CAST(CAST(c.humidity AS FLOAT) AS DOUBLE) AS humidity, c.description
 FROM current_accepted c JOIN parsed p USING (topic, "partition", "offset")
 """
+
+
+def publish_payloads(spark: SparkSession, folder: str, topic: str = "weather_curated") -> DataFrame:
+    """Write the parsed payloads back out as keyed JSON messages and return them read back.
+
+    The value holds only the declared fields (wrong-shaped ones are left
+    out), so parsing and flattening it gives the source record's rows. The
+    key is the location, which keeps all revisions of a place together.
+    """
+    from isobar.functions import decimal_text
+    from isobar.sources.publish import publish_folder
+    from isobar.sources.tables import work_folder
+
+    p = F.col("p")
+    recs = records(spark, folder).filter((F.col("status") == OK) & p.lat.isNotNull() & p.lon.isNotNull())
+    recs = recs.dropDuplicates(RECORD_ID)
+    out = recs.select(
+        F.encode(F.concat_ws(",", decimal_text(p.lat), decimal_text(p.lon)), "UTF-8").alias("key"),
+        F.encode(F.to_json(p), "UTF-8").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+    )
+    path = work_folder(spark, "publish")
+    publish_folder(out, path)
+    back = spark.read.parquet(path)
+    return back.select(
+        F.decode("key", "UTF-8").alias("key_text"), "value", "topic", "source_partition", "source_offset"
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from isobar.plans.common import messages
+from isobar.plans.common import FEED_SQL, SERIES_SQL, messages
 from isobar.plans.loading import land_records
 from isobar.sources.messages import decoded, stream_messages
 from isobar.sources.tables import work_folder
@@ -155,3 +155,42 @@ def stream_rain_windows(spark: SparkSession, folder: str, threshold: float = 2.5
     table = read_latest(spark, f"{root}/windows", RAIN)
     return table.filter(F.col("alert")).select("lat", "lon", "window_start", "n_minutes", "max_precip", "mean_precip")
 
+
+
+# Reference SQL (DuckDB) stating what each job returns; tests compare against it.
+MESSAGE_READ_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp", decode("key") AS key_text, decode(value) AS body,
+       CAST(octet_length(value) AS INTEGER) AS body_bytes
+FROM weather_messages
+"""
+
+STREAM_LOCATION_FRESHNESS_SQL = FEED_SQL + """
+SELECT p.lat, p.lon, count(*) AS n_records, max(p.received) AS last_arrival, max(c."timestamp") AS last_observation
+FROM parsed p LEFT JOIN current_accepted c USING (topic, "partition", "offset")
+WHERE p.status = 'ok' GROUP BY p.lat, p.lon
+"""
+
+STREAM_MESSAGE_COUNTS_WINDOWED_SQL = """
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM weather_messages)
+SELECT to_timestamp(floor(epoch_us("timestamp") / 3600000000) * 3600) AS window_start, "partition",
+       count(*) AS n_records, count(*) FILTER (WHERE value IS NULL) AS n_null_values,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS total_bytes
+FROM recs GROUP BY ALL
+"""
+
+STREAM_DEDUP_DELIVERIES_SQL = """
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", "key", value FROM weather_messages)
+SELECT "partition", "offset", "timestamp", decode("key") AS key_text FROM recs
+QUALIFY row_number() OVER (PARTITION BY "key", value ORDER BY "timestamp", "partition", "offset") = 1
+"""
+
+STREAM_RAIN_WINDOWS_SQL = SERIES_SQL + """,
+w AS (
+  SELECT lat, lon, make_timestamp(CAST(floor(epoch_us("timestamp") / 600000000) * 600000000 AS BIGINT)) AS window_start,
+         precipitation
+  FROM minute_latest
+)
+SELECT lat, lon, window_start, count(precipitation) AS n_minutes, max(precipitation) AS max_precip,
+       avg(precipitation) AS mean_precip
+FROM w GROUP BY ALL HAVING max(precipitation) >= 2.5
+"""
