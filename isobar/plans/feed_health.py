@@ -183,105 +183,96 @@ def approx_top_locations(spark: SparkSession, folder: str, share: float = 0.05,
     return out.select(*LOCATION, F.col("est").cast("double").alias("est_records"))
 
 
-def _kind(x: Column) -> Column:
-    """JSON kind of a variant value: object, array, string, number, boolean or null."""
-    schema = F.schema_of_variant(x)
-    return (
-        F.when(F.is_variant_null(x), F.lit("null"))
-        .when(F.try_variant_get(x, "$", "array<variant>").isNotNull(), F.lit("array"))
-        .when(F.try_variant_get(x, "$", "map<string,variant>").isNotNull(), F.lit("object"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .otherwise(F.lit("number"))
-    )
+# Type names of ``schema_of_variant`` that each declared kind accepts; VOID is
+# a JSON null, which is never a mismatch.
+_ACCEPTED_TYPES = {
+    "number": r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*|VOID)$",
+    "string": r"^(STRING|VOID)$",
+    "object": r"^(OBJECT.*|VOID)$",
+    "array": r"^(ARRAY.*|VOID)$",
+}
 
 
-def _mismatch(x: Column, declared: str, path: str) -> Column:
-    """``path`` when the value is present, not null and of another kind, else NULL."""
-    k = _kind(x)
-    return F.when(x.isNotNull() & (k != "null") & (k != F.lit(declared)), F.lit(path))
+def _flag(x: Column, declared: str, path: str) -> Column:
+    """``path`` when a present value has another kind than declared, else NULL.
 
+    The value's type name is computed once and matched by one pattern.
+    """
+    ok = F.regexp_like(F.schema_of_variant(x), F.lit(_ACCEPTED_TYPES[declared]))
+    return F.when(x.isNotNull() & ~ok, F.lit(path))
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
 
+def _is_object(x: Column) -> Column:
+    """True for a JSON object; a cast that fails at the value's own type, unlike a schema walk."""
+    return F.try_variant_get(x, "$", "map<string,variant>").isNotNull()
 
-def _elements(v: Column, name: str) -> Column:
-    return F.coalesce(F.try_variant_get(v, f"$.{name}", "array<variant>"), F.array().cast("array<variant>"))
 
+def _object_flag(x: Column, path: str) -> Column:
+    return F.when(x.isNotNull() & ~F.is_variant_null(x) & ~_is_object(x), F.lit(path))
 
-def _weather_mismatches(elem: Column, prefix: str) -> Column:
-    """Mismatched paths inside each element of a ``weather`` array."""
-    return F.flatten(
-        F.transform(
-            _elements(elem, "weather"),
-            lambda w: F.array(
-                _mismatch(w, "object", f"{prefix}.weather"),
-                *[
-                    F.when(_kind(w) == "object", _mismatch(_field(w, f), kind, f"{prefix}.weather.{f}"))
-                    for f, kind in WEATHER_ELEMENT_SHAPES.items()
-                ],
-            ),
-        )
-    )
+
+def _fields_of(prefix: str) -> dict[str, str]:
+    n = len(prefix)
+    return {k[n:]: t for k, t in DECLARED_SHAPES.items() if k.startswith(prefix) and "." not in k[n:]}
 
 
-def _element_checker(arr: str, fields: list[str]):
-    """Mismatched paths of one array element: the element itself and its fields."""
+def _object_flags(obj: Column, prefix: str, fields: dict[str, str]) -> list[Column]:
+    return [_flag(F.try_variant_get(obj, f"$.{f}", "variant"), t, f"{prefix}{f}") for f, t in fields.items()]
 
-    def check(e: Column) -> Column:
-        own = [_mismatch(e, "object", arr)]
-        inner = [
-            F.when(_kind(e) == "object", _mismatch(_field(e, f), DECLARED_SHAPES[f"{arr}.{f}"], f"{arr}.{f}"))
-            for f in fields
-        ]
-        return F.array(*own, *inner)
 
-    return check
+def _array_flags(container: Column, name: str, path: str, fields: dict[str, str], weather: bool = False) -> Column:
+    """Flags of every element of ``container.name``: the element's own kind and its fields."""
+    arr = F.coalesce(F.try_variant_get(container, f"$.{name}", "array<variant>"), F.array().cast("array<variant>"))
+    typed = F.transform(arr, lambda e: F.struct(e.alias("v"), _is_object(e).alias("obj")))
+    none = F.array().cast("array<string>")
+
+    def one(x: Column) -> Column:
+        inner = F.array(*_object_flags(x.v, f"{path}.", fields))
+        if weather:
+            inner = F.concat(inner, _array_flags(x.v, "weather", f"{path}.weather", WEATHER_ELEMENT_SHAPES))
+        own = F.when(~x.obj & ~F.is_variant_null(x.v), F.lit(path))
+        return F.concat(F.array(own), F.when(x.obj, inner).otherwise(none))
+
+    return F.flatten(F.transform(typed, one))
 
 
 def shape_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Declared payload fields whose JSON value has another shape than declared.
 
     Bodies are parsed once into VARIANT values, which keep each value's JSON
-    kind; every declared path is then checked on the binary value without
-    parsing text again. Elements of arrays are checked in place with
-    higher-order functions.
+    kind. Inside each record every declared value is checked with
+    higher-order functions, so only the paths that mismatch leave the record;
+    verbatim copies are then dropped on (identity, position) rows of those
+    paths, never by shuffling bodies.
     """
-    m = messages(spark, folder).select(*RECORD_ID, F.col("value").cast("string").alias("body")).dropDuplicates(RECORD_ID)
+    m = messages(spark, folder).select(*RECORD_ID, F.col("value").cast("string").alias("body"))
     m = m.filter(F.col("body").rlike(r"^\s*\{"))
-    v = m.select(*RECORD_ID, F.try_parse_json("body").alias("v")).filter(F.col("v").isNotNull())
+    # As with from_json, the parse sits inside a generator so that the
+    # optimizer cannot inline it into every expression that reads it.
+    v = m.select(*RECORD_ID, F.explode(F.array(F.try_parse_json("body"))).alias("v")).filter(F.col("v").isNotNull())
     body = F.col("v")
-    checks = []
-    for path, kind in DECLARED_SHAPES.items():
-        parts = path.split(".")
-        if len(parts) == 1:
-            checks.append(F.array(_mismatch(_field(body, path), kind, path)))
-        elif parts[0] == "current" and parts[1] != "weather":
-            cur = _field(body, "current")
-            checks.append(F.array(F.when(_kind(cur) == "object", _mismatch(_field(cur, parts[1]), kind, path))))
-    cur = _field(body, "current")
-    checks.append(F.when(_kind(cur) == "object", _mismatch(_field(cur, "weather"), "array", "current.weather")))
-    checks[-1] = F.array(checks[-1])
-    checks.append(F.when(_kind(cur) == "object", _weather_mismatches(cur, "current")))
-    for arr in ("hourly", "minutely"):
-        fields = [p.split(".")[1] for p in DECLARED_SHAPES if p.startswith(f"{arr}.")]
-        checks.append(F.flatten(F.transform(_elements(body, arr), _element_checker(arr, fields))))
-    checks.append(
-        F.flatten(
-            F.transform(
-                _elements(body, "hourly"),
-                lambda e: F.when(_kind(e) == "object", _weather_mismatches(e, "hourly")).otherwise(
-                    F.array().cast("array<string>")
-                ),
-            )
-        )
+    cur = F.try_variant_get(body, "$.current", "variant")
+    none = F.array().cast("array<string>")
+    hourly_fields = _fields_of("hourly.")
+    weather_declared = hourly_fields.pop("weather")
+    flags = F.concat(
+        F.array(*_object_flags(body, "", _fields_of(""))),
+        F.when(
+            _is_object(cur),
+            F.concat(
+                F.array(*_object_flags(cur, "current.", {k: t for k, t in _fields_of("current.").items()})),
+                _array_flags(cur, "weather", "current.weather", WEATHER_ELEMENT_SHAPES),
+            ),
+        ).otherwise(none),
+        _array_flags(body, "hourly", "hourly", {**hourly_fields, "weather": weather_declared}, weather=True),
+        _array_flags(body, "minutely", "minutely", _fields_of("minutely.")),
     )
-    all_paths = F.filter(F.concat(*[F.coalesce(c, F.array().cast("array<string>")) for c in checks]), lambda x: x.isNotNull())
-    found = v.select(*RECORD_ID, F.explode(all_paths).alias("field"))
-    return found.groupBy("field").agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.count_distinct(*[F.col(c) for c in RECORD_ID]).alias("n_records"),
+    paths = F.filter(flags, lambda x: x.isNotNull())
+    found = v.select(*RECORD_ID, F.posexplode(paths).alias("i", "field")).dropDuplicates([*RECORD_ID, "i"])
+    per_path_record = found.groupBy("field", *RECORD_ID).agg(F.count(F.lit(1)).alias("n"))
+    return per_path_record.groupBy("field").agg(
+        F.sum("n").cast("long").alias("n_values"),
+        F.count(F.lit(1)).alias("n_records"),
     )
 
 

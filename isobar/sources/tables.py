@@ -17,11 +17,11 @@ from isobar.sources.messages import table_path
 def read_stored(spark: SparkSession, folder: str, spec: SeriesSpec, name: str | None = None) -> DataFrame:
     """A stored series table in its declared column order and types.
 
-    Copies of one key are collapsed so that the table holds one row per key.
+    Copies of a key, should a table hold any, are collapsed by the merge that
+    reads it (they tie on position and are equal), not by an extra shuffle.
     """
     df = spark.read.parquet(table_path(folder, name or f"stored_{spec.name}"))
-    typed = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.struct().fields])
-    return typed.dropDuplicates(list(spec.key))
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in spec.struct().fields])
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
