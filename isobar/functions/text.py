@@ -31,14 +31,32 @@ def normalise_country(c: Column | str) -> Column:
     return F.when(t != "", t)
 
 
+# Case foldings that lower-casing alone does not perform (Unicode full case
+# folding of the sharp s, the Latin ligatures and the Greek final sigma).
+FOLDINGS = {
+    "ß": "ss",
+    "ẞ": "ss",
+    "ﬀ": "ff",
+    "ﬁ": "fi",
+    "ﬂ": "fl",
+    "ﬃ": "ffi",
+    "ﬄ": "ffl",
+    "ﬅ": "st",
+    "ﬆ": "st",
+    "ς": "σ",
+}
+
+
 def fold_text(c: Column | str) -> Column:
-    """Trim surrounding white space and apply full Unicode case folding.
+    """Trim surrounding white space and apply Unicode case folding.
 
-    Upper-casing first applies the full mappings (``ß`` -> ``SS``), so that
-    lower-casing the result folds texts that differ only in case to one form.
+    Lower-casing handles every simple folding; the few full foldings that
+    expand a character (``ß`` -> ``ss``) are applied afterwards.
     """
-    trimmed = F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
-    return F.lower(F.upper(trimmed))
+    out = F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))
+    for src, dst in FOLDINGS.items():
+        out = F.replace(out, F.lit(src), F.lit(dst))
+    return out
 
 
 def decimal_text(c: Column | str) -> Column:
