@@ -11,8 +11,12 @@ def _col(c: Column | str) -> Column:
 
 
 def utf8_text(c: Column | str) -> Column:
-    """Decode bytes as UTF-8; invalid sequences become U+FFFD, NULL stays NULL."""
-    return F.decode(_col(c), "UTF-8")
+    """Decode bytes as UTF-8; invalid sequences become U+FFFD, NULL stays NULL.
+
+    ``decode`` raises on malformed input in Spark 4, which would let one bad
+    record stop a job; a cast followed by ``make_valid_utf8`` never does.
+    """
+    return F.make_valid_utf8(_col(c).cast("string"))
 
 
 def normalise_postal_code(c: Column | str) -> Column:

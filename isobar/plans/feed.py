@@ -181,7 +181,7 @@ def publish_payloads(spark: SparkSession, folder: str, topic: str = "weather_cur
     out), so parsing and flattening it gives the source record's rows. The
     key is the location, which keeps all revisions of a place together.
     """
-    from isobar.functions import decimal_text
+    from isobar.functions import decimal_text, utf8_text
     from isobar.sources.publish import publish_folder
     from isobar.sources.tables import work_folder
 
@@ -199,5 +199,5 @@ def publish_payloads(spark: SparkSession, folder: str, topic: str = "weather_cur
     publish_folder(out, path)
     back = spark.read.parquet(path)
     return back.select(
-        F.decode("key", "UTF-8").alias("key_text"), "value", "topic", "source_partition", "source_offset"
+        utf8_text("key").alias("key_text"), "value", "topic", "source_partition", "source_offset"
     )

@@ -122,3 +122,15 @@ def test_hourly_series_layout(spark):
         "lat", "lon", "timestamp", "temp", "feels_like", "wind_speed", "wind_gust", "clouds", "uvi",
         "rain", "snow", "pop", "humidity", "description",
     ]
+
+
+def test_invalid_utf8_never_stops_a_job(spark):
+    from isobar.sources.messages import decoded
+
+    # Made-up record whose key and body hold invalid UTF-8 bytes.
+    df = records(spark, ['{"lat":1,"lon":2}']).withColumn("key", F.lit(bytearray(b"DE:\xff1")))
+    df = df.withColumn("value", F.lit(bytearray(b'{"lat":1,"lon":2,"x":"\xfe"}')))
+    row = decoded(df).collect()[0]
+    assert row["key_text"] == "DE:�1"
+    assert "�" in row["body"]
+    assert parse_records(df).collect()[0]["status"] == "ok"
