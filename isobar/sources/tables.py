@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,18 +90,26 @@ def upsert_parquet(spark: SparkSession, rows: DataFrame, spec: SeriesSpec, path:
     """Merge accepted rows into a day-partitioned Parquet series table.
 
     Only the days touched by ``rows`` are read and rewritten (dynamic
-    partition overwrite); the join on ``day`` lets the scan of the stored
-    table skip every other day. Each row remembers the arrival position of
-    the record that wrote it, so a replayed or out-of-order batch can never
-    replace a newer value: the load is idempotent.
+    partition overwrite). The touched days -- a handful per batch, bounded by
+    the span of forecast times -- are collected and become a literal
+    partition filter, so the stored table's other days are never listed or
+    read. Each row remembers the arrival position of the record that wrote
+    it, so a replayed or out-of-order batch never replaces a newer value:
+    the load is idempotent.
     """
     incoming = latest_by_key(rows.select(*spec.columns, *ARRIVAL_ORDER)).withColumn("day", F.to_date("timestamp"))
-    days = incoming.select("day").distinct()
-    stored = spark.read.schema(stored_schema(spec)).parquet(path).join(days, "day", "left_semi")
-    merged = merge_latest(stored, incoming, spec, keep_position=True).withColumn("day", F.to_date("timestamp"))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = [r["day"] for r in incoming.select("day").distinct().collect()]
+        if not days:
+            return
+        stored = spark.read.schema(stored_schema(spec)).parquet(path).filter(F.col("day").isin(days))
+        merged = merge_latest(stored, incoming, spec, keep_position=True).withColumn("day", F.to_date("timestamp"))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(path)
+        )
+    finally:
+        incoming.unpersist()
