@@ -67,6 +67,42 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reject_trend_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows per target, reason and UTC hour of broker time, to spot feed breakage.
+
+    Rejects are counted per record with higher-order functions (no
+    unnesting), copies removed on the compact per-record rows, and summed
+    per hour with map-side combining.
+    """
+    from isobar.functions.weather import utc_hour_start
+
+    recs = records(spark, folder)
+    p = F.col("p")
+    ok = F.col("status") == OK
+    coords = p.lat.isNotNull() & p.lon.isNotNull()
+
+    def bad(arr):
+        n = F.coalesce(F.size(arr), F.lit(0))
+        n = F.when(n < 0, 0).otherwise(n)
+        return F.when(ok, n - _accepted_in(arr, coords)).otherwise(0)
+
+    cur_bad = F.when(ok & ~(coords & epoch_to_timestamp(p.current.dt).isNotNull()), 1).otherwise(0)
+    per_record = recs.select(
+        *RECORD_ID,
+        utc_hour_start("received").alias("hour"),
+        F.array(
+            F.struct(F.lit("current").alias("target"), F.lit("malformed_json").alias("reason"), F.when(~ok, 1).otherwise(0).alias("n")),
+            F.struct(F.lit("current").alias("target"), F.lit("null_key").alias("reason"), cur_bad.alias("n")),
+            F.struct(F.lit("hourly").alias("target"), F.lit("null_key").alias("reason"), bad(p.hourly).alias("n")),
+            F.struct(F.lit("minute").alias("target"), F.lit("null_key").alias("reason"), bad(p.minutely).alias("n")),
+        ).alias("counts"),
+    ).dropDuplicates(RECORD_ID)
+    flat = per_record.select("hour", F.inline("counts")).filter(F.col("n") > 0)
+    return flat.groupBy("hour", "target", "reason").agg(
+        F.sum("n").cast("long").alias("rejected"), F.count(F.lit(1)).alias("records")
+    )
+
+
 def _accepted_in(arr, lat_ok):
     """Number of array elements whose time converts, when the coordinates are present."""
     n = F.size(F.filter(arr, lambda e: epoch_to_timestamp(e.dt).isNotNull()))
@@ -163,6 +199,12 @@ SELECT p.topic, p."partition", p."offset",
 FROM parsed p
 """
 
+REJECT_TREND_HOURLY_SQL = FEED_SQL + _REJECTS_CTE + """
+SELECT to_timestamp(floor(epoch_us(p.received) / 3600000000) * 3600) AS hour, r.target, r.reason,
+       count(*) AS rejected, count(DISTINCT (r.topic, r."partition", r."offset")) AS records
+FROM rejects r JOIN parsed p USING (topic, "partition", "offset") GROUP BY ALL
+"""
+
 CURRENT_ROWS_FLOAT32_SQL = FEED_SQL + """
 SELECT c.topic, c."partition", c."offset",
   CAST(CAST(c.lat AS FLOAT) AS DOUBLE) AS lat, CAST(CAST(c.lon AS FLOAT) AS DOUBLE) AS lon, c."timestamp",

@@ -58,6 +58,12 @@ def precipitation_series(spark: SparkSession, folder: str) -> DataFrame:
     return reads.series(minute_latest_per_location(spark, folder), "precipitation")
 
 
+def latest_observation_per_location(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest loaded observation of every location, for a map of current conditions."""
+    out = reads.latest(current_table(spark, folder), 1, per_location=True)
+    return out.select(*CURRENT.columns)
+
+
 HOURLY_SINCE = dt.datetime(2026, 4, 9, 0, 0, 0)
 
 
@@ -141,6 +147,11 @@ SELECT CAST(row_number() OVER (ORDER BY "timestamp", lat, lon) AS INTEGER) AS ra
 FROM hourly_loaded WHERE "timestamp" >= TIMESTAMP '2026-04-09 00:00:00' QUALIFY rank <= 100
 """
 
+LATEST_OBSERVATION_PER_LOCATION_SQL = SERIES_SQL + """
+SELECT lat, lon, "timestamp", temp, humidity, description FROM current_loaded
+QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY "timestamp" DESC) = 1
+"""
+
 LATEST_FORECAST_PER_LOCATION_SQL = SERIES_SQL + """,
 newest AS (
   SELECT * FROM hourly_accepted
