@@ -15,8 +15,8 @@ from isobar.sources.tables import read_stored
 MESSAGES = "weather_messages"
 
 
-def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_messages(spark, table_path(folder, MESSAGES))
+def messages(spark: SparkSession, folder: str, spread_out: bool = True) -> DataFrame:
+    return read_messages(spark, table_path(folder, MESSAGES), spread_out)
 
 
 def records(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:

@@ -28,10 +28,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Broker records stored as Parquet (an archive of a topic, or a test copy)."""
+def read_messages(spark: SparkSession, path: str, spread_out: bool = True) -> DataFrame:
+    """Broker records stored as Parquet (an archive of a topic, or a test copy).
+
+    With ``spread_out`` false the scan is returned as is, so that filters
+    can be applied before any redistribution.
+    """
     df = spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
-    return spread(df)
+    return spread(df) if spread_out else df
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "earliest", stream: bool = True) -> DataFrame:

@@ -86,21 +86,23 @@ def read_table(spark: SparkSession, spec: SeriesSpec, path: str, with_position:
     return df.select(*cols)
 
 
-def upsert_parquet(spark: SparkSession, rows: DataFrame, spec: SeriesSpec, path: str) -> None:
+def upsert_parquet(spark: SparkSession, rows: DataFrame, spec: SeriesSpec, path: str, days: list | None = None) -> None:
     """Merge accepted rows into a day-partitioned Parquet series table.
 
     Only the days touched by ``rows`` are read and rewritten (dynamic
     partition overwrite). The touched days -- a handful per batch, bounded by
-    the span of forecast times -- are collected and become a literal
-    partition filter, so the stored table's other days are never listed or
-    read. Each row remembers the arrival position of the record that wrote
-    it, so a replayed or out-of-order batch never replaces a newer value:
-    the load is idempotent.
+    the span of forecast times -- become a literal partition filter, so the
+    stored table's other days are never listed or read; callers that know
+    them pass ``days``, otherwise they are collected here. Each row remembers
+    the arrival position of the record that wrote it, so a replayed or
+    out-of-order batch never replaces a newer value: the load is idempotent.
     """
     incoming = latest_by_key(rows.select(*spec.columns, *ARRIVAL_ORDER)).withColumn("day", F.to_date("timestamp"))
-    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    cached = days is None
+    if cached:
+        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
         days = [r["day"] for r in incoming.select("day").distinct().collect()]
+    try:
         if not days:
             return
         stored = spark.read.schema(stored_schema(spec)).parquet(path).filter(F.col("day").isin(days))
@@ -112,4 +114,5 @@ def upsert_parquet(spark: SparkSession, rows: DataFrame, spec: SeriesSpec, path:
             .parquet(path)
         )
     finally:
-        incoming.unpersist()
+        if cached:
+            incoming.unpersist()
