@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isobar.functions import decimal_text, normalise_country, normalise_postal_code, request_url, utf8_text
-from isobar.operators.geocode import best_place_order, gazetteer_places, resolve
+from isobar.functions import normalise_country, normalise_postal_code, request_url, utf8_text
+from isobar.operators.geocode import gazetteer_places, resolve
 from isobar.operators.parse import OK
 from isobar.plans.common import FEED_RECORDS_SQL, records
 from isobar.schemas import RECORD_ID

@@ -136,11 +136,6 @@ def rows_per_message(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def message_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Broker records as stored, one per identity (used by feed audits)."""
-    return messages(spark, folder)
-
-
 # Reference SQL (DuckDB) stating what each job returns; tests compare against it.
 
 PARSE_PAYLOADS_SQL = FEED_SQL + """

@@ -10,7 +10,7 @@ from isobar.functions.weather import instant_micros, utc_date, wall_time_seconds
 from isobar.operators.parse import OK
 from isobar.operators.sequence import with_previous, with_running_max_before
 from isobar.operators.sketches import heavy_hitters
-from isobar.plans.common import FEED_SQL, SERIES_SQL, accepted_rows, hourly_table, messages, records
+from isobar.plans.common import FEED_SQL, accepted_rows, hourly_table, messages, records
 from isobar.schemas import DECLARED_SHAPES, RECORD_ID, WEATHER_ELEMENT_SHAPES
 
 LOCATION = ["lat", "lon"]
