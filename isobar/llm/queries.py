@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm import chat, languages, leaks, mixing, near_copies, text_prints, token_files, url_rules
+from isobar.llm import chat, chunks, languages, leaks, mixing, near_copies, repeats, text_prints, token_files, url_rules
 from isobar.llm.storage import stored
 from isobar.llm.words import word_count
 
@@ -109,3 +109,17 @@ def edit_likeness(edited: DataFrame) -> DataFrame:
         near("edited_fingerprint").alias("near_edited"),
         near("next_fingerprint").alias("near_next"),
     )
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    found = repeats.remove_repeats(table(spark, folder, "documents"), length=400)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
+    return found.select(
+        "doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage that a document shares with another place of the corpus."""
+    return chunks.shared_passages(table(spark, folder, "documents"))
