@@ -18,8 +18,9 @@ from isobar.llm.words import word_count
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which a language is found; texts without letters go."""
     names, model = languages.learn_languages(docs)
-    found = languages.predict_languages(docs, names, model, keep=tuple(docs.columns))
-    return found.where(F.col("lang_pred") != languages.UNKNOWN).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = languages.predict_languages(rows, names, model, keep=("row",))
+    return found.where(F.col("lang_pred") != languages.UNKNOWN).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,9 +35,10 @@ def unseen_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """As many words as there are, dealt to the sources by weight; documents may be left out, cut or repeated."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
+    sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text", word_count(F.col("text")).alias("size"))
     mixed = mixing.mixed_text(mixing.mix_sources(sized, queries.WEIGHTS, share=1.0, most=2.0))
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    now = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return mixed.select(*[now.get(c, F.col("row").getField(c).alias(c)) for c in docs.columns])
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -44,20 +44,15 @@ def final_messages(events: DataFrame) -> DataFrame:
     own = Window.partitionBy("conv_id", "message")
     redone = F.max(F.when(F.col("kind") == "regenerate", F.col("seq"))).over(earlier)
     begun = F.max(F.when(F.col("kind") != "delta", F.col("seq"))).over(own)
-    live = known.select("*", redone.alias("redone"), begun.alias("begun")).where(
+    named = F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role"))).over(own)["role"]
+    live = known.select("*", redone.alias("redone"), begun.alias("begun"), named.alias("named")).where(
         (F.col("redone").isNull() | (F.col("seq") > F.col("redone"))) & (F.col("begun").isNull() | (F.col("seq") >= F.col("begun")))
     )
-    parts = F.array_sort(F.collect_list(F.struct("seq", (F.col("kind") == "delta").alias("adds"), "text", "role")))
-    roles = F.filter(F.col("parts.role"), lambda r: r.isNotNull())
+    parts = F.array_sort(F.collect_list(F.struct("seq", (F.col("kind") == "delta").alias("adds"), "text")))
     return (
         live.groupBy("conv_id", "message")
-        .agg(parts.alias("parts"))
-        .select(
-            "conv_id",
-            "message",
-            F.coalesce(F.try_element_at(roles, F.lit(-1)), F.lit("")).alias("role"),
-            F.array_join("parts.text", "").alias("text"),
-        )
+        .agg(F.coalesce(F.first("named"), F.lit("")).alias("role"), parts.alias("parts"))
+        .select("conv_id", "message", "role", F.array_join("parts.text", "").alias("text"))
     )
 
 

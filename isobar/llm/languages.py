@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 BINS = 1 << 15
 SAMPLE = 600
@@ -103,5 +104,7 @@ def predict_languages(
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *columns], [*keep, "lang_pred", "score", "languages"])
 
     rows = documents.select(*keep, F.col(text).alias("text to read"))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*keep).schema)
-    return rows.mapInArrow(predict, f"{kept}, lang_pred string, score double, languages array<struct<lang: string, share: double>>")
+    schema = StructType(list(documents.select(*keep).schema.fields))
+    schema = schema.add("lang_pred", "string").add("score", "double")
+    language = StructType().add("lang", "string").add("share", "double")
+    return rows.mapInArrow(predict, schema.add("languages", ArrayType(language)))

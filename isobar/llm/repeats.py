@@ -65,14 +65,19 @@ def sorted_suffixes(signs: np.ndarray, depth: int) -> np.ndarray:
     key = np.zeros(n, np.int64)
     for i in range(reach):
         key = key << 9 | padded[i : i + n]
+    order, slots, rank = np.arange(n), np.arange(n), np.zeros(n, np.int64)
     while True:
-        order = np.argsort(key, kind="stable")
-        ranked = key[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.append(0, ranked[1:] != ranked[:-1])) + 1
-        if reach >= depth or rank[order[-1]] == n:
+        # Only suffixes not yet told apart are sorted again, within the slots that they hold.
+        by_key = np.argsort(key)
+        order[slots], key = order[slots][by_key], key[by_key]
+        new = np.append(True, key[1:] != key[:-1])
+        rank[order[slots]] = np.maximum.accumulate(np.where(new, slots, 0))
+        alone = new & np.append(new[1:], True)
+        slots = slots[~alone]
+        if reach >= depth or not len(slots):
             return order
-        key = rank * (n + 1) + np.append(rank[reach:], np.zeros(min(reach, n), np.int64))[:n]
+        tied = order[slots]
+        key = rank[tied] * (n + 1) + np.where(tied + reach < n, rank[np.minimum(tied + reach, n - 1)] + 1, 0)
         reach *= 2
 
 
@@ -197,22 +202,23 @@ def shared_strings(spans: DataFrame, length: int) -> DataFrame:
     )
 
     def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
+        # A span of several tile pairs counts once among those sorted together.
+        held: dict[tuple[int, int], tuple[bool, bytes]] = {}
         size = 0
         group = None
         for row in chain((r for b in batches for r in zip(*(c.to_pylist() for c in b.columns))), [None]):
             # Whole groups are sorted together, several small ones at once.
-            if rows and (row is None or row[0] != group and size >= SORT_BYTES):
+            if held and (row is None or row[0] != group and size >= SORT_BYTES):
                 found = []
-                for (_, anchor, digest, single, _), starts in zip(rows, repeated_starts([r[4] for r in rows], length)):
-                    found += [(anchor, digest, a, b - a + length) for a, b in runs(starts)] if single else []
+                for (key, (single, _)), starts in zip(held.items(), repeated_starts([t for _, t in held.values()], length)):
+                    found += [(*key, a, b - a + length) for a, b in runs(starts)] if single else []
                 columns = list(zip(*found)) or [()] * 4
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "digest", "start", "size"])
-                rows, size = [], 0
+                held, size = {}, 0
             if row:
-                rows.append(row)
-                size += len(row[4])
-                group = row[0]
+                group, anchor, digest, single, text = row
+                held[anchor, digest] = single, text
+                size += len(text)
 
     return dealt.repartition("group").sortWithinPartitions("group").mapInArrow(shared, "anchor long, digest long, start long, size long")
 

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 BITS = 128
@@ -45,8 +46,10 @@ def add_prints(documents: DataFrame, texts: dict[str, str], keep: list[str]) ->
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], [*keep, *texts])
 
     rows = documents.select(*keep, *[F.col(c).cast("binary").alias(f"text of {name}") for name, c in texts.items()])
-    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*keep).schema]
-    return rows.mapInArrow(prints, ", ".join([*kept, *[f"`{name}` string" for name in texts]]))
+    schema = StructType(list(documents.select(*keep).schema.fields))
+    for name in texts:
+        schema = schema.add(name, "string")
+    return rows.mapInArrow(prints, schema)
 
 
 def halves(print_: Column) -> tuple[Column, Column]:

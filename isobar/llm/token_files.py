@@ -110,9 +110,16 @@ class TextEncoder:
         self.letters = byte_letters()
         self.known: dict[str, bytes] = {}
 
-    def learn(self, word: str) -> None:
-        pieces = [p.encode().decode("latin-1").translate(self.letters) for p in self.pieces(word)]
-        self.known[word] = array("I", [t.id for p in pieces for t in self.tokenize(p)]).tobytes()
+    def learn(self, word: str) -> bytes:
+        """Ids of a word, from those of its pieces: a word and the sign behind it are remembered apart as well."""
+        pieces = [word] if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()) else self.pieces(word)
+        if len(pieces) > 1:
+            ids = b"".join([self.known.get(p) or self.learn(p) for p in pieces])
+        else:
+            letters = word.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.tokenize(letters)]).tobytes()
+        self.known[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""

@@ -63,7 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         F.max(F.size(F.split("rule_host", r"\."))), F.max(_slashes(F.col("rule_path")))
     ).first() or (0, 0)
 
-    pages = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
+    own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    pages = pages.select(F.struct(*own).alias("page"), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     places = pages.select("host", "path").distinct()
     suffixes = F.transform(
         F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), F.lit(labels or 1))),
@@ -86,7 +87,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         )
     )
     verdicts = expanded.join(keyed, "short").where(fits).groupBy("host", "path").agg(best.alias("best"))
-    judged = pages.drop("rule", "verdict").join(verdicts, ["host", "path"], "left")
-    return judged.withColumns(
-        {"rule": F.col("best.rule"), "verdict": F.coalesce("best.ruled", F.lit(default))}
-    ).drop("best")
+    return pages.join(verdicts, ["host", "path"], "left").select(
+        "page.*", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.ruled", F.lit(default)).alias("verdict")
+    )
