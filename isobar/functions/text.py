@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ def normalise_postal_code(c: Column | str) -> Column:
     Only ASCII letters change case, so codes with other scripts are left as
     typed apart from the removed separators.
     """
-    stripped = F.regexp_replace(_col(c), r"[\s\-]", "")
+    stripped = F.regexp_replace(_col(c), r"(?U)[\s\-]", "")
     return F.translate(stripped, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
@@ -35,49 +38,38 @@ def normalise_country(c: Column | str) -> Column:
     return F.when(t != "", t)
 
 
-# Case foldings that lower-casing alone does not perform (Unicode full case
-# folding of the sharp s, the Latin ligatures and the Greek final sigma).
-FOLDINGS = {
-    "ß": "ss",
-    "ẞ": "ss",
-    "ﬀ": "ff",
-    "ﬁ": "fi",
-    "ﬂ": "fl",
-    "ﬃ": "ffi",
-    "ﬄ": "ffl",
-    "ﬅ": "st",
-    "ﬆ": "st",
-    "ς": "σ",
-}
+@cache
+def full_foldings() -> dict[str, str]:
+    """Every character whose Unicode case folding isn't its lower case, with that folding."""
+    signs = map(chr, range(sys.maxunicode + 1))
+    return {c: c.casefold() for c in signs if c.casefold() != c.lower()}
 
 
 def fold_text(c: Column | str) -> Column:
-    """Trim surrounding white space and apply Unicode case folding.
-
-    Lower-casing handles every simple folding; the few full foldings that
-    expand a character (``ß`` -> ``ss``) are applied afterwards.
-    """
-    out = F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))
-    for src, dst in FOLDINGS.items():
-        out = F.replace(out, F.lit(src), F.lit(dst))
-    return out
+    """Trim surrounding white space and apply Unicode case folding."""
+    text = F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    foldings = F.create_map(*[F.lit(x) for pair in full_foldings().items() for x in pair])
+    folded = F.array_join(F.transform(F.split(text, ""), lambda x: F.coalesce(F.try_element_at(foldings, x), F.lower(x))), "")
+    return F.when(text.rlike(r"[^\x00-\x7F]"), folded).otherwise(F.lower(text))
 
 
 def decimal_text(c: Column | str) -> Column:
     """Shortest decimal text that reads back as the same double.
 
     The JVM's double-to-text conversion already yields the shortest digits;
-    it only switches to scientific notation outside [1e-3, 1e7), which is
-    rewritten here as plain decimal text (e.g. ``1.0E-4`` -> ``0.0001``).
+    it only switches to scientific notation outside [1e-3, 1e7). There the
+    point is moved by the exponent, which keeps every digit.
     """
-    x = _col(c).cast("double")
-    java = x.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(java.cast("decimal(38,18)").cast("string"), r"0+$", ""),
-        r"\.$",
-        ".0",
+    java = _col(c).cast("double").cast("string")
+    part = lambda n: F.regexp_extract(java, r"^(-?)(\d)\.(\d+)E(-?\d+)$", n)
+    digits = F.regexp_replace(F.concat(part(2), part(3)), r"(?<=.)0+$", "")
+    power = F.try_to_number(part(4), F.lit("S999")).cast("int")
+    whole = F.rpad(F.left(digits, power + 1), power + 1, "0")
+    rest = F.substr(digits, power + 2)
+    plain = F.when(power < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)).otherwise(
+        F.concat(whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
     )
-    return F.when(F.instr(java, "E") > 0, plain).otherwise(java)
+    return F.when(F.instr(java, "E") > 0, F.concat(part(1), plain)).otherwise(java)
 
 
 def request_url(base: str, lat: Column | str, lon: Column | str, exclude: str = "daily,monthly,alerts") -> Column:

@@ -42,11 +42,13 @@ def epoch_to_timestamp(c: Column | str) -> Column:
 def first_description(weather: Column | str) -> Column:
     """Description of the first element of a ``weather`` array, verbatim.
 
-    NULL for a NULL or empty array; later elements are ignored. ``get`` is
+    The field is a VARIANT, which tells a text from a number: NULL unless it is
+    a text, and for a NULL or empty array; later elements are ignored. ``get`` is
     used instead of ``[0]`` because it returns NULL rather than raising when
     ANSI mode is on.
     """
-    return F.get(_col(weather), 0).getField("description")
+    description = F.get(_col(weather), 0).getField("description")
+    return F.when(F.schema_of_variant(description) == "STRING", F.try_variant_get(description, "$", "string"))
 
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"

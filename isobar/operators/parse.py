@@ -6,15 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from isobar.schemas import CORRUPT_COLUMN, RECORD_ID, payload_schema
+from isobar.schemas import RECORD_ID, payload_schema
 
 MALFORMED = "malformed_json"
 OK = "ok"
 
 
 def parsed_body(body: Column, schema: T.StructType) -> Column:
-    """``from_json`` in permissive mode, keeping the corrupt-record marker."""
-    return F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    """The body parsed as the first of two array elements, the second being ``null``.
+
+    An array is parsed as a whole or not at all, so text behind the body, a
+    second object or a cut-off end gives no array of this shape. A field of the
+    wrong shape is NULL and its siblings keep their values.
+    """
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), body, F.lit(", null]")), T.ArrayType(schema), strict)
 
 
 def parse_records(messages: DataFrame, schema: T.StructType | None = None) -> DataFrame:
@@ -39,27 +45,17 @@ def parse_records(messages: DataFrame, schema: T.StructType | None = None) -> Da
         *RECORD_ID,
         F.col("timestamp").alias("received"),
         "key",
-        F.col("value").isNull().alias("_null_value"),
-        body.rlike(r"^\s*\{").alias("_object_text"),
-        F.explode_outer(F.array(parsed_body(body, schema))).alias("_p"),
-    )
-    p = F.col("_p")
-    declared = [f.name for f in schema.fields if f.name != CORRUPT_COLUMN]
-    nothing_parsed = F.lit(True)
-    for name in declared:
-        nothing_parsed = nothing_parsed & p.getField(name).isNull()
-    malformed = (
-        F.col("_null_value")
-        | ~F.col("_object_text")
-        | (p.getField(CORRUPT_COLUMN).isNotNull() & nothing_parsed)
+        F.explode_outer(F.array(parsed_body(body, schema))).alias("_parsed"),
     )
-    status = F.when(malformed, F.lit(MALFORMED)).otherwise(F.lit(OK))
+    parsed = F.col("_parsed")
+    p = F.get(parsed, 0)
+    ok = (F.size(parsed) == 2) & p.isNotNull() & F.get(parsed, 1).isNull()
     return staged.select(
         *RECORD_ID,
         "received",
         "key",
-        status.alias("status"),
-        F.when(~malformed, p.dropFields(CORRUPT_COLUMN)).alias("p"),
+        F.when(ok, F.lit(OK)).otherwise(F.lit(MALFORMED)).alias("status"),
+        F.when(ok, p).alias("p"),
     )
 
 

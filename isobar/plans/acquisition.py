@@ -121,7 +121,7 @@ def start_polling(
     transport: Transport,
     output: str,
     checkpoint: str,
-    first_round: int = 0,
+    first_round: int | None = None,
     last_round: int | None = None,
     interval_s: float = DEFAULT_INTERVAL_S,
     origin: float | None = None,
@@ -139,7 +139,9 @@ def start_polling(
     if not _exists(spark, locs_path):
         locations(spark, folder).select("place_id", "key_text", "url").repartition(location_files).write.parquet(locs_path)
     name = register_polling(spark, transport)
-    reader = spark.readStream.format(name).option("locations", locs_path).option("first_round", first_round)
+    reader = spark.readStream.format(name).option("locations", locs_path)
+    if first_round is not None:
+        reader = reader.option("first_round", first_round)
     reader = reader.option("interval_s", interval_s)
     if last_round is not None:
         reader = reader.option("last_round", last_round)
@@ -170,7 +172,7 @@ def poll_stream(spark: SparkSession, folder: str, transport: Transport, rounds:
     out = work_folder(spark, "poll_stream")
     ck = f"{out}/_checkpoint"
     for last in sorted({max(rounds - 2, 0), rounds - 1}):
-        q = start_polling(spark, folder, transport, out, ck, last_round=last, origin=0, available_now=True)
+        q = start_polling(spark, folder, transport, out, ck, first_round=0, last_round=last, origin=0, available_now=True)
         q.awaitTermination()
     return spark.read.parquet(f"{out}/messages").select("key_text", "round", "body")
 

@@ -15,8 +15,10 @@ from isobar.sources.tables import read_stored
 MESSAGES = "weather_messages"
 
 
-def messages(spark: SparkSession, folder: str, spread_out: bool = True) -> DataFrame:
-    return read_messages(spark, table_path(folder, MESSAGES), spread_out)
+def messages(spark: SparkSession, folder: str, dealt: bool = True) -> DataFrame:
+    """The folder's broker records, dealt into ``isobar.message.partitions`` parts if the session sets that."""
+    parts = spark.conf.get("isobar.message.partitions", None) if dealt else None
+    return read_messages(spark, table_path(folder, MESSAGES), int(parts) if parts else None)
 
 
 def records(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:

@@ -1,8 +1,6 @@
 """Streaming jobs over the broker records: reading, monitors and delivery dedup.
 
-Each job lands the records of a folder as a few files in arrival order, runs
-a streaming query over them until all are processed (one file per
-micro-batch), and returns its result table read back from storage.
+Each job streams the records of a folder until all are processed and returns its result table read back from storage.
 """
 
 from __future__ import annotations
@@ -11,18 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from isobar.plans.common import FEED_SQL, SERIES_SQL, messages
-from isobar.plans.loading import land_records
-from isobar.sources.messages import decoded, stream_messages
+from isobar.plans.common import FEED_SQL, MESSAGES, SERIES_SQL
+from isobar.sources.messages import decoded, stream_messages, table_path
 from isobar.sources.tables import work_folder
 from isobar.streaming import monitors
 from isobar.streaming.sinks import accumulate, merge_sink, read_latest, replace_by_key
 
 
-def _landed_stream(spark: SparkSession, folder: str, purpose: str):
-    root = work_folder(spark, purpose)
-    land_records(messages(spark, folder), f"{root}/landing")
-    return root, stream_messages(spark, f"{root}/landing", max_files_per_trigger=1)
+def _stream(spark: SparkSession, folder: str, purpose: str):
+    return work_folder(spark, purpose), stream_messages(spark, table_path(folder, MESSAGES))
 
 
 def message_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +26,7 @@ def message_read(spark: SparkSession, folder: str) -> DataFrame:
     Verbatim copies are dropped by identity in streaming state; the file sink
     commits each micro-batch exactly once.
     """
-    root, stream = _landed_stream(spark, folder, "message_read")
+    root, stream = _stream(spark, folder, "message_read")
     out = decoded(monitors.distinct_records(stream))
     q = (
         out.writeStream.format("parquet")
@@ -62,7 +57,7 @@ def stream_location_freshness(spark: SparkSession, folder: str) -> DataFrame:
     partial aggregates are added into the versioned result table, which is
     the job's state across batches.
     """
-    root, stream = _landed_stream(spark, folder, "stream_freshness")
+    root, stream = _stream(spark, folder, "stream_freshness")
     per_batch = monitors.location_freshness_input(stream)
     sink = merge_sink(f"{root}/freshness", FRESHNESS, _freshness_merge)
     q = per_batch.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
@@ -87,7 +82,7 @@ COUNTS = T.StructType(
 
 def stream_message_counts_windowed(spark: SparkSession, folder: str) -> DataFrame:
     """Records, NULL bodies and body bytes per broker partition and UTC hour of broker time."""
-    root, stream = _landed_stream(spark, folder, "stream_counts")
+    root, stream = _stream(spark, folder, "stream_counts")
     per_batch = monitors.message_counts_input(stream)
     sink = merge_sink(
         f"{root}/counts", COUNTS, accumulate(["window_start", "partition"], sums=["n_records", "n_null_values", "total_bytes"])
@@ -112,7 +107,7 @@ DELIVERIES = T.StructType(
 
 def stream_dedup_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The first-arriving record of each identical key and body, kept across micro-batches."""
-    root, stream = _landed_stream(spark, folder, "stream_dedup")
+    root, stream = _stream(spark, folder, "stream_dedup")
     firsts = monitors.first_deliveries(stream)
     sink = merge_sink(f"{root}/deliveries", DELIVERIES, replace_by_key(["key", "digest", "null_value"]))
     q = (
@@ -141,7 +136,7 @@ RAIN = T.StructType(
 
 def stream_rain_windows(spark: SparkSession, folder: str, threshold: float = 2.5) -> DataFrame:
     """Rain alerts: ten-minute windows per location whose peak rate reaches ``threshold``."""
-    root, stream = _landed_stream(spark, folder, "stream_rain")
+    root, stream = _stream(spark, folder, "stream_rain")
     windows = monitors.rain_windows(stream, threshold)
     sink = merge_sink(f"{root}/windows", RAIN, replace_by_key(["lat", "lon", "window_start"]))
     q = (

@@ -9,7 +9,7 @@ from isobar.operators.flatten import ARRIVAL_ORDER
 from isobar.operators.latest import merge_latest
 from isobar.plans.common import SERIES_SQL, accepted_rows, latest_rows, upserted
 from isobar.schemas import CURRENT, HOURLY, MINUTE
-from isobar.sources.tables import read_stored
+from isobar.sources.tables import read_stored, use_shared_checkpoints
 
 
 def current_latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +51,8 @@ def load_batches(stored: DataFrame, batches: list[DataFrame], spec, checkpoint:
     of the final table does not grow with the number of batches.
     """
     table = stored
+    if checkpoint:
+        use_shared_checkpoints(table.sparkSession)
     for batch in batches:
         table = merge_latest(table, batch, spec, keep_position=True)
         if checkpoint:

@@ -32,8 +32,8 @@ def _weather_array(num: T.DataType) -> T.ArrayType:
         T.StructType(
             [
                 T.StructField("id", num),
-                T.StructField("main", T.StringType()),
-                T.StructField("description", T.StringType()),
+                T.StructField("main", T.VariantType()),
+                T.StructField("description", T.VariantType()),
             ]
         )
     )

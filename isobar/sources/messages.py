@@ -14,28 +14,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    A small archive file is one row group and so one task; parsing it on one
-    core wastes the rest. Large inputs already split into many partitions
-    and pass through untouched, so this never adds a shuffle at scale.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_messages(spark: SparkSession, path: str, spread_out: bool = True) -> DataFrame:
+def read_messages(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Broker records stored as Parquet (an archive of a topic, or a test copy).
 
-    With ``spread_out`` false the scan is returned as is, so that filters
-    can be applied before any redistribution.
+    An archive of a few large row groups is read by as few tasks; give
+    ``partitions`` to deal its records out before they are parsed.
     """
     df = spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
-    return spread(df) if spread_out else df
+    return df.repartition(partitions) if partitions else df
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "earliest", stream: bool = True) -> DataFrame:
@@ -60,7 +46,8 @@ def stream_messages(spark: SparkSession, folder: str, max_files_per_trigger: int
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A pattern, so that a table of one file streams like a folder of files.
+    return reader.parquet(f"{folder.rstrip('/')}*")
 
 
 def decoded(records: DataFrame) -> DataFrame:

@@ -42,29 +42,33 @@ def polling_source(transport: Transport, name: str = "isobar_poll") -> type[Data
     """A DataSource class bound to ``transport``; register it with ``spark.dataSource``.
 
     Options: ``locations`` (folder of Parquet files with place_id, key_text,
-    url), ``first_round``, ``last_round`` (optional cap), ``interval_s``
-    (default 90), ``origin`` (epoch seconds of round 0; default: now),
+    url), ``first_round`` (default: the one that is due), ``last_round``
+    (optional cap), ``interval_s`` (default 90), ``origin`` (epoch seconds of
+    round 0; default: 0, so that rounds keep their numbers over restarts),
     ``max_attempts``, ``timeout_s``.
     """
 
     class PollReader(DataSourceStreamReader):
         def __init__(self, options: dict):
             self.locations = options["locations"]
-            self.first = int(options.get("first_round", 0))
             self.last = int(options["last_round"]) if options.get("last_round") is not None else None
             self.interval = float(options.get("interval_s", 90))
-            self.origin = float(options.get("origin", time.time()))
+            self.origin = float(options.get("origin", 0))
+            self.first = int(options["first_round"]) if options.get("first_round") is not None else self.current()
             self.max_attempts = int(options.get("max_attempts", 3))
             self.timeout = float(options.get("timeout_s", 10))
 
+        def current(self) -> int:
+            return int((time.time() - self.origin) // self.interval)
+
         def initialOffset(self) -> dict:
             return {"round": self.first}
 
         def latestOffset(self) -> dict:
-            due = self.first + int((time.time() - self.origin) // self.interval) + 1
+            due = self.current() + 1
             if self.last is not None:
                 due = min(due, self.last + 1)
-            return {"round": max(due, self.first)}
+            return {"round": due}
 
         def partitions(self, start: dict, end: dict):
             import pyarrow.fs as pafs

@@ -25,24 +25,22 @@ def read_stored(spark: SparkSession, folder: str, spec: SeriesSpec, name: str |
     return df.select(*[F.col(f.name).cast(f.dataType) for f in spec.struct().fields])
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one job's tables, under the session's shared checkpoint folder.
+def use_shared_checkpoints(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set from its configuration if it has none yet.
 
-    On a cluster ``spark.checkpoint.dir`` must name storage every executor
-    can reach. In local mode, when it is unset, a temporary folder is made
-    and registered as the checkpoint folder.
+    Where ``spark.checkpoint.dir`` is unset, the session's warehouse takes its
+    place. Both must be storage that every executor can reach.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="isobar-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir() or base
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_work")
+    return context.getCheckpointDir().rstrip("/")
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one job's tables, under the session's shared checkpoint folder."""
+    return f"{use_shared_checkpoints(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_table(spark: SparkSession, spec: SeriesSpec, path: str, with_position: bool = True) -> None:

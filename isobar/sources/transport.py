@@ -35,7 +35,6 @@ class HttpTransport:
         self._key_param = key_param
 
     def __call__(self, url: str, place_id: int, round_: int, attempt: int, timeout: float) -> tuple[int, str]:
-        import socket
         import urllib.error
         import urllib.request
 
@@ -45,7 +44,7 @@ class HttpTransport:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
-        except (socket.timeout, TimeoutError) as err:
+        except (urllib.error.URLError, TimeoutError) as err:  # no connection counts as a timeout
             raise TimeoutError(str(err)) from err
 
     def __repr__(self) -> str:

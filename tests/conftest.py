@@ -13,6 +13,8 @@ import tempfile
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,7 @@ def spark():
         .appName("isobar-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("isobar.message.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
@@ -107,7 +110,12 @@ def _same(a, b, rel: float) -> bool:
 def assert_same_rows(sdf, sql: str, con: duckdb.DuckDBPyConnection, rel: float = 1e-9) -> None:
     """Spark result and DuckDB reference hold the same multiset of rows."""
     expected = con.sql(sql).df()
-    actual = sdf.toPandas()
+    table = sdf.toArrow()
+    # pandas shows NULL as NaN, so look for true NaN values before.
+    for column in table.columns:
+        if pa.types.is_floating(column.type):
+            assert not pc.any(pc.is_nan(column)).as_py()
+    actual = table.to_pandas()
     assert list(actual.columns) == list(expected.columns)
     a, e = _rows(actual), _rows(expected)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"

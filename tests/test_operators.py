@@ -104,15 +104,15 @@ def test_callback_rolls_back_and_commits_each_partition_once(spark, tmp_path):
 
 @pytest.mark.parametrize("files", [2, 5])
 def test_stream_result_does_not_depend_on_batch_boundaries(spark, files, tmp_path):
-    from isobar.plans import loading
     from isobar.plans.common import messages
+    from isobar.schemas import ARRIVAL
     from isobar.sources.messages import stream_messages
     from isobar.streaming.ingest import IngestTables, prepare_tables, start_ingest, table
     from tests.conftest import folder
 
     path = folder("odd")
     root = str(tmp_path)
-    loading.land_records(messages(spark, path), f"{root}/landing", files)
+    messages(spark, path).repartitionByRange(files, *ARRIVAL).write.parquet(f"{root}/landing")
     tables = IngestTables(f"{root}/tables")
     prepare_tables(spark, tables, ("hourly",))
     q = start_ingest(spark, stream_messages(spark, f"{root}/landing", 1), tables, f"{root}/ck", ("hourly",))
