@@ -63,7 +63,7 @@ def test_text_is_fully_folded_and_stripped(spark):
 
 def test_text_columns_have_no_bound():
     assert text_type("jdbc:postgresql://db/weather") == "TEXT"
-    assert '"description" CLOB' in create_table_sql(CURRENT, "current_weather", text_type("jdbc:derby:weather"))
+    assert '"description" CLOB' in create_table_sql(CURRENT, "current_weather", text_type("jdbc:h2:weather"))
 
 
 def test_restarted_polling_goes_on_at_the_round_that_is_due():
