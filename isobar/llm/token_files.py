@@ -95,43 +95,42 @@ def byte_letters() -> dict[int, int]:
     return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
 
-class TextEncoder:
-    """Encodes texts with a byte-level BPE vocabulary, each distinct word once.
-
-    No piece of such a vocabulary spans a space that is followed by something
-    else than white space, so texts are cut there and the ids of each cut are
-    remembered. Strings of special tokens count as ordinary text.
-    """
+class Words(dict):
+    """Ids of words and of their pieces, each found when it is first asked for."""
 
     def __init__(self, vocabulary: str):
         self.tokenize = Tokenizer.from_str(vocabulary).model.tokenize
-        self.cut = re.compile(r" (?=\S)").split
         self.pieces = regex.compile(PIECES).findall
         self.letters = byte_letters()
-        self.known: dict[str, bytes] = {}
 
-    def learn(self, word: str) -> bytes:
-        """Ids of a word, from those of its pieces: a word and the sign behind it are remembered apart as well."""
+    def __missing__(self, word: str) -> bytes:
         pieces = [word] if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()) else self.pieces(word)
         if len(pieces) > 1:
-            ids = b"".join([self.known.get(p) or self.learn(p) for p in pieces])
+            ids = b"".join([self[p] for p in pieces])
         else:
             letters = word.encode().decode("latin-1").translate(self.letters)
             ids = array("I", [t.id for t in self.tokenize(letters)]).tobytes()
-        self.known[word] = ids
+        self[word] = ids
         return ids
 
+
+class TextEncoder:
+    """Encodes texts with a byte-level BPE vocabulary, each distinct word once.
+
+    No piece of such a vocabulary spans a space that is followed by something
+    else than white space, so texts are cut there and the ids of each cut are
+    remembered. Strings of special tokens count as ordinary text.
+    """
+
+    def __init__(self, vocabulary: str):
+        self.cut = re.compile(r"(?= \S)").split
+        self.known = Words(vocabulary)
+
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        first, *rest = self.cut(text)
-        words = [first, *[f" {w}" for w in rest]]
-        fresh = set(words).difference(self.known)
-        if len(self.known) + len(fresh) > MEMO_ENTRIES:
+        if len(self.known) > MEMO_ENTRIES:
             self.known.clear()
-            fresh = set(words)
-        for word in fresh:
-            self.learn(word)
-        return b"".join([self.known[w] for w in words])
+        return b"".join(map(self.known.__getitem__, self.cut(text)))
 
 
 def worker_encoder(vocabulary: str) -> TextEncoder:
