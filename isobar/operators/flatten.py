@@ -9,6 +9,8 @@ which revision of a reading wins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,23 +130,31 @@ def accepted(rows: DataFrame) -> DataFrame:
     return rows.filter(complete_key(rows))
 
 
-def null_key_rejects(rows: DataFrame, target: str) -> DataFrame:
-    """Rows a series cannot accept because a key part is NULL."""
-    return rows.filter(~complete_key(rows)).select(
-        F.lit(target).alias("target"), *RECORD_ID, "pos", F.lit(NULL_KEY).alias("reason")
-    )
-
-
-def malformed_rejects(records: DataFrame) -> DataFrame:
-    """One reject per record whose body could not be parsed as a JSON object."""
-    return records.filter(F.col("status") == MALFORMED).select(
-        F.lit("current").alias("target"), *RECORD_ID, F.lit(0).alias("pos"), F.lit(MALFORMED).alias("reason")
-    )
-
+def rejected_rows(records: DataFrame, targets: Sequence[str] = tuple(CANDIDATES)) -> DataFrame:
+    """All rows that the series of ``targets`` cannot accept, with the reason.
 
-def rejected_rows(records: DataFrame) -> DataFrame:
-    """All rejects of a set of parsed records: malformed bodies and NULL keys."""
-    out = malformed_rejects(records)
-    for target, build in CANDIDATES.items():
-        out = out.unionByName(null_key_rejects(build(records), target))
-    return out
+    A malformed body gives one reject of the current series. Rejects are listed
+    per record and unnested once, so every body is parsed once for all series.
+    """
+    p = F.col("p")
+    placed = _coord(p.lat).isNotNull() & _coord(p.lon).isNotNull()
+    none = F.array().cast("array<struct<target: string, pos: int, reason: string>>")
+
+    def reject(target: str, pos: Column, reason: str) -> Column:
+        return F.struct(F.lit(target).alias("target"), pos.cast("int").alias("pos"), F.lit(reason).alias("reason"))
+
+    def null_key(target: str, dt: Column, pos: Column) -> Column:
+        return F.when(~(placed & epoch_to_timestamp(dt).isNotNull()), reject(target, pos, NULL_KEY))
+
+    def elements(target: str, values: Column) -> Column:
+        return F.coalesce(F.array_compact(F.transform(values, lambda e, i: null_key(target, e.dt, i))), none)
+
+    rejects = {
+        "current": F.array_compact(F.array(null_key("current", p.current.dt, F.lit(0)))),
+        "hourly": elements("hourly", p.hourly),
+        "minute": elements("minute", p.minutely),
+    }
+    found = F.when(F.col("status") == OK, F.concat(none, *[rejects[t] for t in targets]))
+    if "current" in targets:
+        found = found.otherwise(F.array(reject("current", F.lit(0), MALFORMED)))
+    return records.select(*RECORD_ID, F.inline(found)).select("target", *RECORD_ID, "pos", "reason")

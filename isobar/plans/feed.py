@@ -11,6 +11,7 @@ from isobar.operators.flatten import rejected_rows as all_rejects
 from isobar.operators.parse import OK, payload_summary
 from isobar.plans.common import FEED_SQL, accepted_rows, messages, records
 from isobar.schemas import RECORD_ID, payload_schema
+from isobar.sources.tables import written
 
 REJECT_ID = ["target", *RECORD_ID, "pos"]
 
@@ -42,8 +43,8 @@ def minute_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row the series cannot accept, with the reason, once per row identity."""
-    return all_rejects(records(spark, folder)).dropDuplicates(REJECT_ID)
+    """The rejects table: every row the series cannot accept, with the reason, once per row identity."""
+    return written(all_rejects(records(spark, folder)).dropDuplicates(REJECT_ID), "rejects")
 
 
 def current_rows_float32(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +116,7 @@ def rows_per_message(spark: SparkSession, folder: str) -> DataFrame:
     Counted on the parsed arrays with higher-order functions, so no record
     is unnested just to be counted back.
     """
-    recs = records(spark, folder).dropDuplicates(RECORD_ID)
+    recs = records(spark, folder)
     p = F.col("p")
     ok = F.col("status") == OK
     coords = p.lat.isNotNull() & p.lon.isNotNull()
@@ -133,7 +134,7 @@ def rows_per_message(spark: SparkSession, folder: str) -> DataFrame:
         hourly.cast("int").alias("hourly_rows_n"),
         minute.cast("int").alias("minute_rows_n"),
         rejected.cast("int").alias("rejected_n"),
-    )
+    ).dropDuplicates(RECORD_ID)
 
 
 # Reference SQL (DuckDB) stating what each job returns; tests compare against it.

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.operators.flatten import ARRIVAL_ORDER
-from isobar.operators.latest import merge_latest
-from isobar.plans.common import SERIES_SQL, accepted_rows, latest_rows, upserted
+from isobar.plans.common import SERIES_SQL, accepted_rows, latest_rows, messages, upserted
+from isobar.plans.feed import rejected_rows
 from isobar.schemas import CURRENT, HOURLY, MINUTE
-from isobar.sources.tables import read_stored, use_shared_checkpoints
+from isobar.sources.tables import read_stored, upsert_parquet, work_folder, written
+from isobar.streaming.ingest import IngestTables, prepare_tables, process_batch, table
 
 
 def current_latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,36 +28,26 @@ def minute_latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored current table after merging every record's observation row."""
-    return upserted(spark, folder, CURRENT)
+    """The current table written after merging every record's observation row; unusable rows go to the rejects table."""
+    rejected_rows(spark, folder)
+    return written(upserted(spark, folder, CURRENT), "current")
 
 
 def hourly_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored hourly table after merging every record's forecast rows."""
-    return upserted(spark, folder, HOURLY)
+    """The hourly table written after merging every record's forecast rows."""
+    return written(upserted(spark, folder, HOURLY), "hourly")
 
 
 def minute_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored minute table after merging every record's precipitation rows."""
-    return upserted(spark, folder, MINUTE)
+    """The minute table written after merging every record's precipitation rows."""
+    return written(upserted(spark, folder, MINUTE), "minute")
 
 
-def load_batches(stored: DataFrame, batches: list[DataFrame], spec, checkpoint: bool = True) -> DataFrame:
-    """Apply batches one after another; every stored row keeps its arrival position.
-
-    A batch row replaces a stored row only when it arrived later, so the
-    result does not depend on how records are split into batches or in which
-    order the batches come. Lineage is cut after each batch so that the plan
-    of the final table does not grow with the number of batches.
-    """
-    table = stored
-    if checkpoint:
-        use_shared_checkpoints(table.sparkSession)
-    for batch in batches:
-        table = merge_latest(table, batch, spec, keep_position=True)
-        if checkpoint:
-            table = table.checkpoint(eager=True)
-    return table.select(*spec.columns)
+def _hourly_tables(spark: SparkSession, folder: str, purpose: str) -> IngestTables:
+    """Tables of a new load that begin with the stored hourly rows."""
+    tables = IngestTables(work_folder(spark, purpose))
+    prepare_tables(spark, tables, ("hourly",), {"hourly": read_stored(spark, folder, HOURLY).dropDuplicates(list(HOURLY.key))})
+    return tables
 
 
 def out_of_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,17 +56,19 @@ def out_of_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
     The result equals loading them in arrival order, because each stored row
     remembers the arrival position that wrote it.
     """
-    rows = accepted_rows(spark, folder, "hourly", distinct=False).select(*HOURLY.columns, *ARRIVAL_ORDER)
-    stored = read_stored(spark, folder, HOURLY)
-    batches = [rows.filter(F.pmod(F.col("offset"), F.lit(3)) == r) for r in (2, 0, 1)]
-    return load_batches(stored, batches, HOURLY)
+    tables = _hourly_tables(spark, folder, "out_of_order")
+    rows = accepted_rows(spark, folder, "hourly", distinct=False)
+    for rest in (2, 0, 1):
+        upsert_parquet(spark, rows.filter(F.pmod("offset", F.lit(3)) == rest), HOURLY, tables.series("hourly"))
+    return table(spark, tables, "hourly")
 
 
 def upsert_replay_idempotent(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all records into the hourly table twice; the second load changes nothing."""
-    rows = accepted_rows(spark, folder, "hourly", distinct=False).select(*HOURLY.columns, *ARRIVAL_ORDER)
-    stored = read_stored(spark, folder, HOURLY)
-    return load_batches(stored, [rows, rows], HOURLY)
+    """Load all records into the hourly table twice; the second load changes neither the table nor the rejects."""
+    tables = _hourly_tables(spark, folder, "replay")
+    for run in ("first", "second"):
+        process_batch(spark, messages(spark, folder), 0, tables, ("hourly",), run=run)
+    return table(spark, tables, "hourly")
 
 
 # Reference SQL (DuckDB) stating what each job returns; tests compare against it.

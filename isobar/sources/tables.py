@@ -43,6 +43,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{use_shared_checkpoints(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written(frame: DataFrame, purpose: str) -> DataFrame:
+    """``frame`` written as a table in a fresh work folder and read back."""
+    path = work_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def ensure_table(spark: SparkSession, spec: SeriesSpec, path: str, with_position: bool = True) -> None:
     """Create an empty series table at ``path`` when none exists (idempotent)."""
     schema = spec.struct()

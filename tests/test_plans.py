@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from isobar.plans import feed, reads, series
+from isobar.operators.flatten import rejected_rows
+from isobar.plans import common, feed, reads, series
+from isobar.schemas import HOURLY
 from tests.conftest import folder
 
 
@@ -10,11 +12,18 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def merged_hours(spark, path):
+    return common.upserted(spark, path, HOURLY)
+
+
+def rejects(spark, path):
+    return rejected_rows(common.records(spark, path))
+
+
 def test_each_body_parsed_once(spark):
-    for job in (series.hourly_upsert, feed.current_rows, feed.rejected_rows, reads.hourly_earliest_per_location):
+    for job in (merged_hours, feed.current_rows, rejects, reads.hourly_earliest_per_location):
         plan = _plan(job(spark, folder("sf0.001")))
-        assert plan.count("from_json") == plan.count("Generate explode(array(from_json")
-    assert _plan(series.hourly_upsert(spark, folder("sf0.001"))).count("from_json") == 1
+        assert plan.count("from_json") == plan.count("Generate explode(array(from_json") == 1
 
 
 def test_latest_and_top_k_limit_before_the_shuffle(spark):
@@ -25,7 +34,7 @@ def test_latest_and_top_k_limit_before_the_shuffle(spark):
 
 
 def test_no_python_in_core_jobs(spark):
-    for job in (series.hourly_upsert, feed.rows_per_message, reads.hourly_since):
+    for job in (merged_hours, rejects, feed.rows_per_message, reads.hourly_since):
         plan = _plan(job(spark, folder("sf0.001")))
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 

@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from isobar.operators.latest import latest_by_key, merge_latest
-from isobar.plans.series import load_batches
 from isobar.schemas import MINUTE
 
 T0 = dt.datetime(2026, 4, 6)
@@ -56,11 +55,12 @@ def test_latest_matches_dict_in_arrival_order(spark, rows):
 @given(st.lists(row, min_size=1, max_size=25), st.permutations([0, 1, 2]))
 def test_batch_split_and_order_do_not_matter(spark, rows, order):
     df = _frame(spark, rows)
-    empty = spark.createDataFrame([], MINUTE.struct())
-    batches = [df.filter(F.col("offset") % 3 == b) for b in order]
+    table = spark.createDataFrame([], MINUTE.struct())
+    for rest in order:
+        table = merge_latest(table, df.filter(F.col("offset") % 3 == rest), MINUTE, keep_position=True)
     got = {
         (int(r["lat"]), int((r["timestamp"] - T0).total_seconds() // 60)): r["precipitation"]
-        for r in load_batches(empty, batches, MINUTE, checkpoint=False).collect()
+        for r in table.collect()
     }
     assert got == _expected(rows)
 
