@@ -85,17 +85,22 @@ class Transform:
     """Burrows-Wheeler transform as a wavelet matrix: one rank table for each bit of its signs."""
 
     def __init__(self, signs: np.ndarray, order: np.ndarray):
-        letters, coded = np.unique(signs[order - 1], return_inverse=True)
+        counts = np.bincount(signs)
+        letters = np.flatnonzero(counts)
+        code = np.zeros(len(counts), np.int16)
+        code[letters] = np.arange(len(letters))
+        coded = code[signs][order - 1]
         self.bits = max(int(len(letters) - 1).bit_length(), 1)
         self.zeros = []
         for bit in reversed(range(self.bits)):
-            high = coded >> bit & 1
-            self.zeros.append(np.append(0, np.cumsum(1 - high, dtype=np.int32)))
-            coded = np.concatenate([coded[high == 0], coded[high == 1]])
+            high = (coded & 1 << bit).astype(bool)
+            self.zeros.append(np.append(np.int32(0), np.cumsum(~high, dtype=np.int32)))
+            coded = np.concatenate([coded[~high], coded[high]])
         # From a sign's place in the last row to the suffixes that begin with it.
-        first_row = np.searchsorted(np.sort(coded), np.arange(len(letters)))
-        last_row = np.full(len(letters), len(coded))
-        np.minimum.at(last_row, coded, np.arange(len(coded)))
+        first_row = np.cumsum(counts[letters]) - counts[letters]
+        starts = np.flatnonzero(np.diff(coded, prepend=-1))
+        last_row = np.zeros(len(letters), np.int64)
+        last_row[coded[starts]] = starts
         self.shift = first_row - last_row
 
     def extend(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
