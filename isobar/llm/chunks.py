@@ -1,83 +1,211 @@
-"""Find passages that documents share, by content-defined chunks.
+"""Find passages that documents share, whole and to the byte.
 
-A gear hash rolls over the bytes of a text, and a chunk ends wherever five of
-its bits are zero. These bits depend on the last sixteen bytes alone, so the
-chunks of a passage are the same wherever it stands, and an insertion changes
-only the chunks it touches. Chunks are compared by digest.
+Every string of the judged length is filed under one anchor, the shorter string
+in it with the least hash, so equal strings meet under equal anchors wherever
+they stand. Neighbouring strings with one anchor form a chunk. Chunks whose
+anchor occurs once share nothing; those of the others are compared string by
+string, once for each kind of equal chunks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-WINDOW = 16
-CUT_BITS = 0b11111 << WINDOW - 5
+from isobar.llm.storage import stored
+
 PASSAGE = 120
-GEAR = np.random.default_rng(11).integers(0, 1 << 16, 256, np.uint32)
+LEAST_PASSAGE = 32
+GRAM = 8
+BLOCK = 1 << 16
+PLACE = np.uint64(BLOCK - 1)
+FACTOR = 0x9E3779B97F4A7C15
+POWERS = np.cumprod(np.full(BLOCK, FACTOR, np.uint64))
+INVERSE = np.cumprod(np.full(BLOCK, pow(FACTOR, -1, 1 << 64), np.uint64))
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ hashes >> np.uint64(32)
+
+
+def running_sums(signs: np.ndarray) -> np.ndarray:
+    """Sums from which ``digests`` derives the hash of any string in ``signs``, at most ``BLOCK`` bytes."""
+    grams = signs.astype(np.uint64)
+    for step in (1, 2, 4):
+        grams = grams[:-step] << np.uint64(8 * step) | grams[step:]
+    return np.append(np.uint64(0), np.cumsum(mixed(grams) * POWERS[: len(grams)]))
+
+
+def digests(sums: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all strings of ``size`` bytes."""
+    grams = size - GRAM + 1
+    return mixed((sums[grams:] - sums[:-grams]) * INVERSE[: len(sums) - grams])
+
+
+def blocks(signs: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Parts of ``signs`` with their starts; every string of ``length`` bytes begins and ends in exactly one."""
+    step = BLOCK - length + 1
+    for at in range(0, len(signs) - length + 1, step):
+        yield at, signs[at : at + BLOCK]
+
+
+def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The joined bytes of a binary column and where each value begins, with the end of the last."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def cut(signs: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``start, size, anchor, digest`` of the chunks of texts that end at ``ends``."""
+    short = length // 4
+    window = length - short + 1
+    for at, block in blocks(signs, length):
+        sums = running_sums(block)
+        hashes = digests(sums, short)
+        least, reach = hashes & ~PLACE | np.arange(len(hashes), dtype=np.uint64), 1
+        while 2 * reach <= window:
+            least = np.minimum(least[:-reach], least[reach:])
+            reach *= 2
+        if window > reach:
+            least = np.minimum(least[: reach - window], least[window - reach :])
+        anchor = (least & PLACE).astype(np.int64)
+        # No string crosses the end of a text.
+        for end in (ends[np.searchsorted(ends, at, "right") : np.searchsorted(ends, at + len(block))] - at).tolist():
+            anchor[max(end - length + 1, 0) : end] = -1
+        first = np.flatnonzero(np.diff(anchor, prepend=-2))
+        last = np.append(first[1:], len(anchor)) - 1
+        inside = anchor[first] >= 0
+        first, last = first[inside], last[inside]
+        digest = mixed((sums[last + length - GRAM + 1] - sums[first]) * INVERSE[first])
+        yield first + at, last - first + length, hashes[anchor[first]].view(np.int64), digest.view(np.int64)
 
 
-def chunk_ends(text: bytes) -> np.ndarray:
-    """Ends of all chunks; about every 32nd byte ends one."""
-    hashes = GEAR[np.frombuffer(text, np.uint8)]
-    step = 1
-    while step < WINDOW:
-        hashes[step:] = hashes[step:] + (hashes[:-step] << np.uint32(step))
-        step *= 2
-    ends = np.flatnonzero(hashes & np.uint32(CUT_BITS) == 0) + 1
-    return ends if len(ends) and ends[-1] == len(text) else np.append(ends, len(text))
+def chunks(texts: DataFrame, length: int) -> DataFrame:
+    """``doc_id, row, start, size, anchor, digest`` of every chunk of ``doc_id, row, text``."""
 
+    def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signs, offsets = bytes_of(batch.column(2))
+            for start, size, anchor, digest in cut(signs, offsets[1:], length):
+                text = np.searchsorted(offsets, start, "right") - 1
+                own = [batch.column(i).take(pa.array(text)) for i in (0, 1)]
+                columns = [*own, *map(pa.array, (start - offsets[text], size, anchor, digest))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "start", "size", "anchor", "digest"])
+
+    rows = texts.select("doc_id", "row", "text")
+    return rows.mapInArrow(found, "doc_id long, row long, start long, size long, anchor long, digest long")
 
-def chunks(documents: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """``doc_id, start, size, digest`` of every chunk of the texts' UTF-8 bytes."""
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def with_bytes(kinds: DataFrame, texts: DataFrame) -> DataFrame:
+    """``kinds`` (``anchor, digest, n, doc_id, row, start, size``) with their bytes as ``part``."""
+    names = ["anchor", "digest", "n", "doc_id", "row", "start", "size"]
+
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, starts, sizes, digests = [], [], [], []
-            for n, value in enumerate(batch.column(1)):
-                view = memoryview(value.as_buffer())
-                ends = chunk_ends(view)
-                begins = np.append(0, ends[:-1])
-                keys.append(np.full(len(ends), n))
-                starts.append(begins)
-                sizes.append(ends - begins)
-                digests += [xxh3_64_intdigest(view[a:b]) for a, b in zip(begins.tolist(), ends.tolist())]
-            if keys:
-                columns = [batch.column(0).take(pa.array(np.concatenate(keys))), pa.array(np.concatenate(starts))]
-                columns += [pa.array(np.concatenate(sizes)), pa.array(np.array(digests, np.uint64).view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "size", "digest"])
-
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    return rows.where(F.length("text") > 0).mapInArrow(cut, "doc_id long, start long, size long, digest long")
+            signs, offsets = bytes_of(batch.column(0))
+            view, places = memoryview(signs), batch.column(1)
+            columns = dict(zip(names, places.flatten().flatten()))
+            begin = offsets[places.value_parent_indices().to_numpy()] + columns["start"].to_numpy()
+            stop = begin + columns["size"].to_numpy()
+            part = pa.array([view[a:b].tobytes() for a, b in zip(begin.tolist(), stop.tolist())], pa.binary())
+            yield pa.RecordBatch.from_arrays([*columns.values(), part], [*names, "part"])
+
+    places = kinds.groupBy("row").agg(F.collect_list(F.struct(*names)).alias("places"))
+    schema = ", ".join(f"{n} long" for n in names)
+    return texts.join(places, "row").select("text", "places").mapInArrow(parts, f"{schema}, part binary")
+
+
+def shared_parts(kinds: DataFrame, length: int) -> DataFrame:
+    """``anchor, digest, row, start, part_start, part_size, later, first_doc_id``: parts whose strings all occur elsewhere too.
+
+    ``row`` and ``start`` are the first place of the kind of chunk; ``later``
+    tells whether the part's strings occur in another kind before that.
+    """
+
+    def compared(rows: pa.RecordBatch) -> pa.RecordBatch:
+        signs, offsets = bytes_of(rows.column(7))
+        every = np.concatenate([digests(running_sums(b), length) for _, b in blocks(signs, length)] or [np.empty(0, np.uint64)])
+        counts = np.diff(offsets) - length + 1
+        kind = np.repeat(np.arange(len(counts)), counts)
+        start = np.arange(len(kind)) - np.repeat(np.cumsum(counts) - counts, counts)
+        _, first, string, times = np.unique(every[offsets[kind] + start], return_index=True, return_inverse=True, return_counts=True)
+        # Kinds are in the order of their first places.
+        first = kind[first][string]
+        shared = (times[string] > 1) | (rows.column(2).to_numpy()[kind] > 1)
+        state = np.where(shared, first, -1)
+        begin = np.flatnonzero((np.diff(kind, prepend=-1) != 0) | (np.diff(state, prepend=-2) != 0))
+        size = np.diff(np.append(begin, len(kind))) + length - 1
+        begin, size = begin[shared[begin]], size[shared[begin]]
+        own = [rows.column(i).take(pa.array(kind[begin])) for i in (0, 1, 4, 5)]
+        columns = [*own, pa.array(start[begin]), pa.array(size), pa.array(first[begin] != kind[begin]), rows.column(3).take(pa.array(first[begin]))]
+        return pa.RecordBatch.from_arrays(columns, ["anchor", "digest", "row", "start", "part_start", "part_size", "later", "first_doc_id"])
+
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held = pa.concat_batches([held, batch]) if held else batch
+            if not held:
+                continue
+            # The last anchor may go on in the next batch.
+            anchor = held.column(0).to_numpy()
+            whole = len(held) if batch is None else int(np.searchsorted(anchor, anchor[-1]))
+            if whole:
+                yield compared(held.slice(0, whole))
+                held = held.slice(whole)
+
+    schema = "anchor long, digest long, row long, start long, part_start long, part_size long, later boolean, first_doc_id long"
+    return kinds.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row", "start").mapInArrow(parts, schema)
 
 
 def shared_passages(documents: DataFrame, passage: int = PASSAGE, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id, start, size, removed, first_doc_id``: passages whose chunks all occur elsewhere too.
-
-    ``start`` and ``size`` count UTF-8 bytes. Runs of repeated chunks under
-    ``passage`` bytes don't count. Of every chunk the first place stays, by
-    document id and start; ``removed`` is how many of the passage's bytes are at
-    a later place. ``first_doc_id`` is the smallest id that holds a chunk of the
-    passage. Null and empty texts have no chunks. Documents should have an id of
-    their own: rows that share one are taken as parts of one document.
+    """``doc_id, start, size, removed, first_doc_id``: the longest passages whose strings of ``passage`` bytes all occur elsewhere too.
+
+    ``start`` and ``size`` count UTF-8 bytes. Of every string the first place
+    stays, by document id, row and start; ``removed`` is how many of the passage's
+    bytes belong to a string at a later place. ``first_doc_id`` is the smallest id
+    that holds such a string first. Null and short texts have no passages. Documents
+    should have an id of their own.
     """
-    cut = chunks(documents, text, doc_id)
-    place = F.struct("doc_id", "start")
-    repeated = cut.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first")).where("n > 1")
-    found = cut.join(repeated.select("digest", "first"), "digest")
-    before = Window.partitionBy("doc_id").orderBy("start", "size").rowsBetween(Window.unboundedPreceding, -1)
-    # The same for all chunks that follow each other without a gap.
-    run = F.col("start") - F.coalesce(F.sum("size").over(before), F.lit(0))
-    later = F.when(F.col("first") != place, F.col("size")).otherwise(0)
+    if passage < LEAST_PASSAGE:
+        raise ValueError(f"a passage has at least {LEAST_PASSAGE} bytes")
+    columns = F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text")
+    numbered = documents.select(*columns, F.coalesce(F.col(doc_id).cast("long"), F.lit(0)).alias("row")).where(F.length("text") >= passage)
+    texts = stored(numbered, "texts")
+    cut_up = chunks(texts, passage)
+    often = cut_up.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    found = stored(cut_up.join(often, "anchor", "left_semi"), "chunks")
+    kinds = found.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "row", "start", "size")).alias("first"))
+    parts = shared_parts(with_bytes(kinds.select("anchor", "digest", "n", "first.*"), texts), passage)
+    parts = parts.withColumnsRenamed({"row": "first_row", "start": "first_start"})
+    start = F.col("start") + F.col("part_start")
+    later = F.col("later") | (F.col("row") != F.col("first_row")) | (F.col("start") != F.col("first_start"))
+    places = found.join(parts, ["anchor", "digest"]).select(
+        "doc_id", "row", start.alias("start"), (start + F.col("part_size")).alias("stop"), later.alias("later"), "first_doc_id"
+    )
+    order = Window.partitionBy("row").orderBy("start", "stop")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.max("stop").over(before)
+    gone = F.max(F.when(F.col("later"), F.col("stop"))).over(before)
+    removed = F.when(F.col("later"), F.greatest(F.lit(0), F.col("stop") - F.greatest("start", gone))).otherwise(0)
+    begins = F.when(F.col("start") <= reach, 0).otherwise(1)
     return (
-        found.select("doc_id", "start", "size", later.alias("later"), F.col("first.doc_id").alias("first_doc_id"), run.alias("run"))
-        .groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.sum("size").alias("size"), F.sum("later").alias("removed"), F.min("first_doc_id").alias("first_doc_id"))
-        .where(F.col("size") >= passage)
-        .drop("run")
+        places.select("*", removed.alias("removed"), begins.alias("begins"))
+        .withColumn("run", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("row", "run")
+        .agg(
+            F.first("doc_id").alias("doc_id"),
+            F.min("start").alias("start"),
+            (F.max("stop") - F.min("start")).alias("size"),
+            F.sum("removed").alias("removed"),
+            F.min("first_doc_id").alias("first_doc_id"),
+        )
+        .drop("row", "run")
     )

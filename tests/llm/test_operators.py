@@ -181,6 +181,43 @@ def test_shared_passages_are_found_after_insertions(spark):
     assert not chunks.shared_passages(documents(spark, made_up(9, 1))).count()
 
 
+def plain_passages(rows: list[tuple[int | None, str | None]], length: int) -> list[tuple]:
+    """All shared passages, by looking up every string of ``length`` bytes."""
+    raw = [(t or "").encode() for _, t in rows]
+    places = {}
+    for n in sorted(range(len(rows)), key=lambda n: (rows[n][0] is not None, rows[n][0] or 0, n)):
+        for i in range(len(raw[n]) - length + 1):
+            places.setdefault(raw[n][i : i + length], []).append((n, i))
+    found = []
+    for n, t in enumerate(raw):
+        runs = []
+        for i in range(len(t) - length + 1):
+            if len(seen := places[t[i : i + length]]) > 1:
+                if not runs or i > runs[-1][1]:
+                    runs.append([i, i, set(), set()])
+                runs[-1][1] = i + length
+                runs[-1][2].update(range(i, i + length) if seen[0] != (n, i) else ())
+                runs[-1][3].add(rows[seen[0][0]][0])
+        found += [(rows[n][0], a, b - a, len(gone), min(ids - {None}, default=None)) for a, b, gone, ids in runs]
+    return sorted(found, key=str)
+
+
+def test_shared_passages_to_the_byte(spark):
+    own = made_up(14, 60)
+    pick = random.Random(15)
+    texts = [*own, *ODD, "é" * 90, "ab" * 300, "ab" * 70]
+    for size in (119, 120, 121, 130, 150, 260, 400):
+        for n in range(6):
+            source = pick.choice([t for t in own if len(t) > size])
+            at = pick.randrange(len(source) - size + 1)
+            texts.append(f"{pick.choice(own)[:200]} <{source[at : at + size]}> {pick.choice(own)[:90]}")
+    long = " ".join(made_up(17, 120))
+    texts += [long, long[65_000:66_000]]
+    for length in (120, 40):
+        found = chunks.shared_passages(documents(spark, texts), length).collect()
+        assert sorted((tuple(r) for r in found), key=str) == plain_passages([*enumerate(texts)], length)
+
+
 def test_languages_of_held_out_texts_and_mixtures(spark):
     table = spark.read.parquet(f"{folder('sf0.01')}/documents.parquet").where("text is not null and lang is not null")
     held_out = table.where("doc_id % 3 = 1")
