@@ -171,13 +171,13 @@ def shared_passages(documents: DataFrame, passage: int = PASSAGE, text: str = "t
     ``start`` and ``size`` count UTF-8 bytes. Of every string the first place
     stays, by document id, row and start; ``removed`` is how many of the passage's
     bytes belong to a string at a later place. ``first_doc_id`` is the smallest id
-    that holds such a string first. Null and short texts have no passages. Documents
-    should have an id of their own.
+    that holds such a string first. Null and short texts have no passages. Every
+    row is a document of its own, also if it shares its id with others or has none.
     """
     if passage < LEAST_PASSAGE:
         raise ValueError(f"a passage has at least {LEAST_PASSAGE} bytes")
     columns = F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text")
-    numbered = documents.select(*columns, F.coalesce(F.col(doc_id).cast("long"), F.lit(0)).alias("row")).where(F.length("text") >= passage)
+    numbered = documents.select(*columns, F.monotonically_increasing_id().alias("row")).where(F.length("text") >= passage)
     texts = stored(numbered, "texts")
     cut_up = chunks(texts, passage)
     often = cut_up.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")

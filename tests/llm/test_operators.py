@@ -218,6 +218,15 @@ def test_shared_passages_to_the_byte(spark):
         assert sorted((tuple(r) for r in found), key=str) == plain_passages([*enumerate(texts)], length)
 
 
+def test_rows_that_share_an_id_keep_their_passages(spark):
+    own = [t for t in made_up(16, 30) if len(t) > 600][:6]
+    rows = [(1, own[0]), (1, own[0]), (1, own[0]), (None, own[1]), (None, own[2]), (None, own[1][50:400]), (2, own[2][:300] + own[3]), (3, own[4])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = sorted((tuple(r) for r in chunks.shared_passages(frame).collect()), key=str)
+    assert found == plain_passages(rows, 120)
+    assert sorted(r[3] for r in found if r[0] == 1) == [0, len(own[0]), len(own[0])]
+
+
 def test_languages_of_held_out_texts_and_mixtures(spark):
     table = spark.read.parquet(f"{folder('sf0.01')}/documents.parquet").where("text is not null and lang is not null")
     held_out = table.where("doc_id % 3 = 1")
