@@ -34,9 +34,9 @@ def unseen_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many words as there are, dealt to the sources by weight; documents may be left out, cut or repeated."""
+    """Half as many words again as there are, dealt to the sources by weight; documents may be left out, cut or repeated."""
     sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text", word_count(F.col("text")).alias("size"))
-    mixed = mixing.mixed_text(mixing.mix_sources(sized, queries.WEIGHTS, share=1.0, most=2.0))
+    mixed = mixing.mixed_text(mixing.mix_sources(sized, queries.WEIGHTS, share=1.5, most=2.0))
     now = {"text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
     return mixed.select(*[now.get(c, F.col("row").getField(c).alias(c)) for c in docs.columns])
 

@@ -24,3 +24,9 @@ def test_stages_keep_clean_documents_and_columns(spark):
     assert benchmark == copies - {21}
     last = pipeline.STAGES[-1][1](spark, docs, path)
     assert last.count() == docs.count()
+
+
+def test_mixing_takes_more_words_than_there_are(spark):
+    texts = made_up(22, 60)
+    mixed = pipeline.mixed_sources(spark, documents(spark, texts), "").collect()
+    assert sum(len(r.text.split()) for r in mixed) > 1.4 * sum(len(t.split()) for t in texts)
