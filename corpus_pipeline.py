@@ -16,8 +16,10 @@ from isobar.llm.words import word_count
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language is found; texts without letters go."""
+    """Documents in which a language is found, or all with letters if no label tells of any language."""
     names, model = languages.learn_languages(docs)
+    if not names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), "text")
     found = languages.predict_languages(rows, names, model, keep=("row",))
     return found.where(F.col("lang_pred") != languages.UNKNOWN).select("row.*")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 from tests.conftest import folder
 from tests.llm.test_operators import ODD, documents, made_up
@@ -26,6 +28,12 @@ def test_stages_keep_clean_documents_and_columns(spark):
     assert last.count() == docs.count()
 
 
+def test_unlabelled_texts_with_letters_stay(spark):
+    docs = documents(spark, [*made_up(21, 5), *ODD]).withColumn("lang", F.lit(None).cast("string"))
+    kept = {r.doc_id for r in pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {*range(5)} | {5 + i for i, t in enumerate(ODD) if any(map(str.isalpha, t or ""))}
+
+
 def test_mixing_takes_more_words_than_there_are(spark):
     texts = made_up(22, 60)
     mixed = pipeline.mixed_sources(spark, documents(spark, texts), "").collect()
