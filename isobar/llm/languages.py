@@ -61,7 +61,7 @@ def identify(text: str, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Language names and their trigram distributions, from at most ``sample`` whole texts of each language.
 
-    The sample is chosen by a hash of the text. Null texts and labels are left out.
+    The sample is chosen by a hash of the text and copies count once. Null texts and labels are left out.
     """
 
     def profile(texts: pd.DataFrame) -> pd.DataFrame:
@@ -69,8 +69,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
         return pd.DataFrame({"lang": [texts["lang"].iloc[0]], "counts": [counts.astype("<i8").tobytes()]})
 
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("place")).dropna()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
-    chosen = rows.withColumn("n", place).where(F.col("n") <= sample).select("lang", "text")
+    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("place"))
+    chosen = rows.withColumn("n", place).where(F.col("n") <= sample).dropDuplicates(["lang", "n"]).select("lang", "text")
     found = sorted(chosen.groupBy("lang").applyInPandas(profile, "lang string, counts binary").collect())
     counts = np.array([np.frombuffer(x.counts, "<i8") for x in found], np.float64).reshape(-1, BINS) + 0.1
     return [x.lang for x in found], counts / counts.sum(axis=1, keepdims=True)

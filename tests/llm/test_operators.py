@@ -241,6 +241,14 @@ def test_languages_of_held_out_texts_and_mixtures(spark):
     assert {r.lang_pred for r in languages.predict_languages(mixed, [], model[:0]).collect()} == {"und"}
 
 
+def test_languages_are_learnt_from_distinct_texts(spark):
+    texts = made_up(18, 4)
+    table = lambda rows: spark.createDataFrame([(t, "en") for t in rows], "text string, lang string")
+    _, once = languages.learn_languages(table(texts), sample=4)
+    _, often = languages.learn_languages(table([t for t in texts for _ in range(20)]), sample=4)
+    assert np.array_equal(once, often)
+
+
 def test_apportionment_by_dealing_seat_after_seat(spark):
     pick = random.Random(10)
     votes = [pick.randrange(1, 10 ** pick.randrange(1, 6)) for _ in range(12)] + [0]
