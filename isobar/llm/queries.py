@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm import chat, chunks, languages, leaks, mixing, near_copies, repeats, text_prints, token_files, url_rules
+from isobar.llm import (
+    chat,
+    chunks,
+    languages,
+    leaks,
+    mixing,
+    near_copies,
+    near_vectors,
+    repeats,
+    text_prints,
+    token_files,
+    url_rules,
+)
 from isobar.llm.storage import stored
 from isobar.llm.words import word_count
 
@@ -123,3 +135,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage that a document shares with another place of the corpus."""
     return chunks.shared_passages(table(spark, folder, "documents"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near copies among all embeddings of equal label."""
+    return near_vectors.near_vectors(table(spark, folder, "embeddings"), least=0.93)
