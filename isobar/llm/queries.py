@@ -15,6 +15,7 @@ from isobar.llm import (
     mixing,
     near_copies,
     near_vectors,
+    repair,
     repeats,
     text_prints,
     token_files,
@@ -140,3 +141,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near copies among all embeddings of equal label."""
     return near_vectors.near_vectors(table(spark, folder, "embeddings"), least=0.93)
+
+
+def repaired_chats(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and repaired text of every conversation; those of ``conversations`` without turns are sound."""
+    audits = stored(repair.audit_turns(turns), "audits")
+    found = audits.join(repair.digests(repair.repair_turns(turns, audits)), "conv_id", "left")
+    every = conversations.select(F.col("conv_id").cast("long")).distinct().join(found, "conv_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    text = F.coalesce("sha256", F.sha2(F.lit(""), 256))
+    return every.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), text.alias("repaired_sha256"))
