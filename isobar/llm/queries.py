@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar.llm import (
+    alignment,
     chat,
     chunks,
     languages,
@@ -25,6 +26,7 @@ from isobar.llm.storage import stored
 from isobar.llm.words import word_count
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 WEIGHTS = (3, 1, 2)
 
@@ -151,3 +153,12 @@ def repaired_chats(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
     text = F.coalesce("sha256", F.sha2(F.lit(""), 256))
     return every.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), text.alias("repaired_sha256"))
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECES), "rb") as file:
+        model = file.read()
+    facts, pairs = alignment.align_texts(table(spark, folder, "documents"), vocabulary(), model)
+    found = alignment.with_link_counts(facts, pairs, alignment.piece_count(model))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
