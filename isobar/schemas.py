@@ -24,8 +24,6 @@ RECORD_ID = ["topic", "partition", "offset"]
 # Arrival order of records: broker time, then partition, then offset.
 ARRIVAL = ["timestamp", "partition", "offset"]
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 
 def _weather_array(num: T.DataType) -> T.ArrayType:
     return T.ArrayType(
@@ -74,7 +72,6 @@ def payload_schema(numeric: str = "double", float_fields: tuple[str, ...] = ())
             T.StructField("current", current),
             T.StructField("hourly", T.ArrayType(hourly)),
             T.StructField("minutely", T.ArrayType(minutely)),
-            T.StructField(CORRUPT_COLUMN, T.StringType()),
         ]
     )
 

@@ -23,7 +23,10 @@ def rejects(spark, path):
 def test_each_body_parsed_once(spark):
     for job in (merged_hours, feed.current_rows, rejects, reads.hourly_earliest_per_location):
         plan = _plan(job(spark, folder("sf0.001")))
-        assert plan.count("from_json") == plan.count("Generate explode(array(from_json") == 1
+        assert plan.count("concat([,") == plan.count("Generate explode(array(from_json") == 1
+        # The second reading, of bodies that lost an element, is behind a generator and a condition.
+        rest = [line for line in plan.splitlines() if "from_json" in line and "concat([," not in line]
+        assert len(rest) == 1 and "Generate explode(array(CASE WHEN" in rest[0]
 
 
 def test_latest_and_top_k_limit_before_the_shuffle(spark):

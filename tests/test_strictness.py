@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from isobar.functions.text import decimal_text, fold_text, normalise_postal_code
 from isobar.functions.weather import first_description
-from isobar.operators.parse import parse_records
+from isobar.operators.flatten import accepted, current_candidates, hourly_candidates, minute_candidates, rejected_rows
+from isobar.operators.parse import parse_records, payload_summary
 from isobar.schemas import CURRENT
 from isobar.sources.jdbc import create_table_sql, text_type
 from isobar.sources.polling import polling_source
@@ -26,6 +27,8 @@ BODIES = {
     '{"lat":1.5': False,
     "{}],[{}": False,
     "{},{}": False,
+    '{"lat":1.5}, null]x': False,
+    '{"lat":1.5}, {"_end":7}]x': False,
     "[]": False,
     "null": False,
     "": False,
@@ -42,6 +45,27 @@ def test_only_one_json_object_is_ok(spark):
     assert all(r.lat is None for r in rows)
 
 
+def test_every_array_element_fails_alone(spark):
+    """Bodies with elements that are no objects, made up for the test."""
+    bodies = [
+        '{"lat":1,"lon":2,"hourly":[5,{"dt":7,"temp":300},null,[{"dt":9}],"{\\"dt\\":9}",{"dt":8,"rain":{"1h":1}}]}',
+        '{"lat":1,"lon":2,"minutely":[{"dt":7,"precipitation":0.5},"a",{"dt":"8"}]}',
+        '{"lat":1,"lon":2,"current":{"dt":7,"weather":[{"description":"rain"},5]}}',
+        '{"lat":1,"lon":2,"hourly":[{"dt":7,"temp":300,"weather":[{"description":"rain"},5]},{"dt":8,"weather":[5,{"description":"x"}]}]}',
+        '{"lat":1,"lon":2,"hourly":5,"minutely":{"dt":7}}',
+        '{"lat":1,"lon":2,"hour\\u006cy":[5,{"dt":7}]}',
+    ]
+    parsed = parse_records(records(spark, bodies)).cache()
+    sizes = [(r.n_hourly, r.n_minutely) for r in payload_summary(parsed).orderBy("offset").collect()]
+    assert sizes == [(6, None), (None, 3), (None, None), (2, None), (None, None), (2, None)]
+    loaded = accepted(hourly_candidates(parsed)).orderBy("offset", "pos").select("offset", "pos", "description").collect()
+    assert [tuple(r) for r in loaded] == [(0, 1, None), (0, 5, None), (3, 0, "rain"), (3, 1, None), (5, 1, None)]
+    assert [(r.offset, r.pos) for r in accepted(minute_candidates(parsed)).collect()] == [(1, 0)]
+    assert accepted(current_candidates(parsed)).select("description").first()[0] == "rain"
+    refused = rejected_rows(parsed, ("hourly", "minute")).orderBy("offset", "pos").collect()
+    assert [(r.offset, r.pos) for r in refused] == [(0, 0), (0, 2), (0, 3), (0, 4), (1, 1), (1, 2), (5, 0)]
+
+
 def test_numeric_description_is_no_text(spark):
     bodies = ['{"current":{"weather":[{"description":%s}]}}' % d for d in ("800", '"800"', "null", '{"a":1}')]
     parsed = parse_records(records(spark, bodies)).orderBy("offset")
