@@ -48,7 +48,9 @@ def current_candidates(records: DataFrame) -> DataFrame:
     )
 
 
-def hourly_candidates(records: DataFrame, with_issue: bool = False, last_per_time: bool = False) -> DataFrame:
+def hourly_candidates(
+    records: DataFrame, with_issue: bool = False, last_per_time: bool = False, also: Sequence[str] = ()
+) -> DataFrame:
     """One row per element of ``hourly``; none for an absent, null or empty array.
 
     With ``with_issue`` the record's observation time is carried as ``issued``
@@ -56,6 +58,7 @@ def hourly_candidates(records: DataFrame, with_issue: bool = False, last_per_tim
     join back to the observation rows. With ``last_per_time`` an element is
     dropped when a later element of the same array has the same ``dt``; this
     happens inside the record, before unnesting, so it needs no shuffle.
+    ``also`` names further fields of an element to carry along.
     """
     p = F.col("p")
     extra = [epoch_to_timestamp(p.current.dt).alias("issued")] if with_issue else []
@@ -93,6 +96,7 @@ def hourly_candidates(records: DataFrame, with_issue: bool = False, last_per_tim
         *[h.getField(c).cast("double").alias(c) for c in ("wind_speed", "wind_gust", "clouds", "uvi", "rain", "snow", "pop", "humidity")],
         first_description(h.weather).alias("description"),
         *([F.col("issued")] if with_issue else []),
+        *[h.getField(c).alias(c) for c in also],
     )
 
 

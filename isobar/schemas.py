@@ -37,16 +37,21 @@ def _weather_array(num: T.DataType) -> T.ArrayType:
     )
 
 
-def payload_schema(numeric: str = "double", float_fields: tuple[str, ...] = ()) -> T.StructType:
+def payload_schema(
+    numeric: str = "double", float_fields: tuple[str, ...] = (), any_fields: tuple[str, ...] = ()
+) -> T.StructType:
     """The declared body schema; undeclared fields are ignored when parsing.
 
     ``numeric`` picks the type of every measure ("double" or "float").
     ``float_fields`` names dotted paths read as 32-bit floats while the rest
     stay double, e.g. ``("lat", "lon", "current.temp", "current.humidity")``
     reproduces a deployment that parsed those fields in single precision.
+    ``any_fields`` names paths kept as VARIANT, whatever their JSON value is.
     """
 
     def num(path: str) -> T.DataType:
+        if path in any_fields:
+            return T.VariantType()
         if numeric == "float" or path in float_fields:
             return T.FloatType()
         return T.DoubleType()
