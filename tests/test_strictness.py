@@ -14,7 +14,7 @@ from isobar.functions.weather import first_description
 from isobar.operators.flatten import accepted, current_candidates, hourly_candidates, minute_candidates, rejected_rows
 from isobar.operators.parse import parse_records, payload_summary
 from isobar.schemas import CURRENT
-from isobar.sources.jdbc import create_table_sql, text_type
+from isobar.sources.jdbc import KeyedTable, create_table_sql, text_type
 from isobar.sources.polling import polling_source
 from isobar.sources.transport import HttpTransport, fetch_one
 from tests.helpers import records
@@ -87,7 +87,7 @@ def test_text_is_fully_folded_and_stripped(spark):
 
 def test_text_columns_have_no_bound():
     assert text_type("jdbc:postgresql://db/weather") == "TEXT"
-    assert '"description" CLOB' in create_table_sql(CURRENT, "current_weather", text_type("jdbc:h2:weather"))
+    assert '"description" CLOB' in create_table_sql(KeyedTable.of(CURRENT), "current_weather", text_type("jdbc:h2:weather"))
 
 
 def test_restarted_polling_goes_on_at_the_round_that_is_due():
