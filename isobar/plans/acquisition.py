@@ -10,8 +10,10 @@ from isobar.operators.geocode import gazetteer_places, resolve
 from isobar.operators.parse import OK
 from isobar.plans.common import FEED_RECORDS_SQL, records
 from isobar.schemas import RECORD_ID
-from isobar.sources.messages import table_path
+from isobar.sources.messages import read_messages, table_path
 from isobar.sources.polling import register_polling
+from isobar.sources.publish import start_publishing
+from isobar.sources.schedule import register_schedule
 from isobar.sources.tables import work_folder
 from isobar.sources.transport import Transport, fetch
 
@@ -192,6 +194,54 @@ def poll_and_publish(spark: SparkSession, folder: str, transport: Transport, rou
     )
 
 
+def poll_intervals(spark: SparkSession, folder: str, default_interval_s: int = DEFAULT_INTERVAL_S) -> DataFrame:
+    """``place_id, interval_s``: the shortest interval wanted for each resolved place."""
+    wanted = F.col("poll_interval_s")
+    usable = F.when(wanted >= 1, wanted).otherwise(default_interval_s)
+    resolved = geocode_lookup(spark, folder).where("resolved").select("target_id", "place_id")
+    targets = _targets(spark, folder).select("target_id", usable.alias("interval_s"))
+    return resolved.join(targets, "target_id").groupBy("place_id").agg(F.min("interval_s").alias("interval_s"))
+
+
+def start_scheduled_publishing(
+    spark: SparkSession,
+    places: str,
+    transport: Transport,
+    topic: str,
+    checkpoint: str,
+    servers: str | None = None,
+    folder: str | None = None,
+    interval: str | None = None,
+    **schedule: int,
+):
+    """Poll the places of a folder (place_id, key_text, url, interval_s) when they are due and publish every response.
+
+    ``schedule`` takes the options of :func:`isobar.sources.schedule.scheduled_source`, such as ``origin`` and
+    ``until``. A poll without any response, after all attempts, publishes nothing.
+    """
+    reader = spark.readStream.format(register_schedule(spark, transport)).option("locations", places).options(**schedule)
+    answered = reader.load().where("body is not null")
+    messages = answered.select(
+        F.encode("key_text", "UTF-8").alias("key"), F.encode("body", "UTF-8").alias("value"), F.col("due").alias("timestamp"), F.col("place_id").alias("number")
+    )
+    return start_publishing(messages, topic, checkpoint, servers, folder, interval)
+
+
+def scheduled_poll_publish(
+    spark: SparkSession, folder: str, transport: Transport, start: int, topic: str = "weather_data", duration_s: int = 86400, files: int = 8
+) -> DataFrame:
+    """Publish all polls due in the time after ``start`` (epoch seconds), with a stop in the middle, and read the topic back."""
+    out = work_folder(spark, "scheduled_poll")
+    places = locations(spark, folder).select("place_id", "key_text", "url").join(poll_intervals(spark, folder), "place_id")
+    places.repartition(files).write.parquet(f"{out}/places")
+    for until in (start + duration_s // 2, start + duration_s):
+        start_scheduled_publishing(
+            spark, f"{out}/places", transport, topic, f"{out}/checkpoint", folder=f"{out}/{topic}", origin=start, first=start, until=until
+        ).awaitTermination()
+    records = read_messages(spark, f"{out}/{topic}")
+    return records.select("topic", utf8_text("key").alias("key_text"), "timestamp", utf8_text("value").alias("body"))
+
+
 def coordinate_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Keys whose bodies echo coordinates far from their gazetteer place.
 

@@ -31,6 +31,22 @@ def _filesystem(uri: str):
     return pafs.LocalFileSystem(), uri
 
 
+def parquet_files(folder: str) -> list[str]:
+    import pyarrow.fs as pafs
+
+    fs, root = _filesystem(folder)
+    files = fs.get_file_info(pafs.FileSelector(root, recursive=False))
+    return sorted(f.path for f in files if f.path.endswith(".parquet"))
+
+
+def read_columns(folder: str, path: str, columns: list[str]):
+    """Rows of some columns of one file that :func:`parquet_files` lists."""
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(path, columns=columns, filesystem=_filesystem(folder)[0])
+    return zip(*[table.column(c).to_pylist() for c in columns])
+
+
 class RoundPartition(InputPartition):
     def __init__(self, round_: int, path: str):
         super().__init__((round_, path))
@@ -71,22 +87,10 @@ def polling_source(transport: Transport, name: str = "isobar_poll") -> type[Data
             return {"round": due}
 
         def partitions(self, start: dict, end: dict):
-            import pyarrow.fs as pafs
-
-            fs, root = _filesystem(self.locations)
-            files = sorted(
-                f.path
-                for f in fs.get_file_info(pafs.FileSelector(root, recursive=False))
-                if f.path.endswith(".parquet")
-            )
-            return [RoundPartition(r, p) for r in range(start["round"], end["round"]) for p in files]
+            return [RoundPartition(r, p) for r in range(start["round"], end["round"]) for p in parquet_files(self.locations)]
 
         def read(self, partition: RoundPartition):
-            import pyarrow.parquet as pq
-
-            fs, _ = _filesystem(self.locations)
-            table = pq.read_table(partition.path, columns=["place_id", "key_text", "url"], filesystem=fs)
-            for place_id, key_text, url in zip(*[table.column(c).to_pylist() for c in ("place_id", "key_text", "url")]):
+            for place_id, key_text, url in read_columns(self.locations, partition.path, ["place_id", "key_text", "url"]):
                 status, attempts, body = fetch_one(transport, url, place_id, partition.round, self.max_attempts, self.timeout)
                 yield (place_id, key_text, partition.round, status, attempts, body)
 

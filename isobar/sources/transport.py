@@ -1,7 +1,8 @@
 """Fetch forecast bodies through an injected transport, on the executors.
 
 A transport is a callable ``(url, place_id, round, attempt, timeout)`` that
-returns ``(status, body)`` or raises ``TimeoutError``. The credential is
+returns ``(status, body)`` or raises ``TimeoutError``. A scheduled poll also
+passes ``due``, the time it is due in epoch seconds. The credential is
 added by the transport at send time, so it never enters a plan, a URL column
 or a stored table.
 """
@@ -14,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-Transport = Callable[[str, int, int, int, float], tuple[int, str]]
+Transport = Callable[..., tuple[int, str]]
 
 FETCH_SCHEMA = T.StructType(
     [
@@ -34,7 +35,7 @@ class HttpTransport:
         self._api_key = api_key
         self._key_param = key_param
 
-    def __call__(self, url: str, place_id: int, round_: int, attempt: int, timeout: float) -> tuple[int, str]:
+    def __call__(self, url: str, place_id: int, round_: int, attempt: int, timeout: float, due: int | None = None) -> tuple[int, str]:
         import urllib.error
         import urllib.request
 
