@@ -55,15 +55,15 @@ def fingerprint(text: bytes, width: int) -> int:
 
 
 def fingerprints(documents: DataFrame, width: int, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id, fingerprint`` (as a signed integer) of every whole text; a null text has no words."""
+    """``doc_id, text_hash, fingerprint`` (as a signed integer) of every whole text; a null text has no words."""
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(t.as_py() or b"", width) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(prints, pa.int64())], ["doc_id", "text_hash", "fingerprint"])
 
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary"))
-    return rows.mapInArrow(hashed, "doc_id long, fingerprint long")
+    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary"), F.xxhash64(text))
+    return rows.mapInArrow(hashed, "doc_id long, text_hash long, fingerprint long")
 
 
 def forest(entry: np.ndarray, prints: np.ndarray, most_bits: int) -> Iterator[tuple[int, int]]:
@@ -136,22 +136,30 @@ def near_copies(documents: DataFrame, width: int = 4, most_bits: int = MOST_BITS
     included. Documents without words share fingerprint 0 and are linked like
     any other. Rows with a null id don't count towards a component's id.
     """
-    hashed = stored(fingerprints(documents, width, text, doc_id), "fingerprints")
+    return grouped(stored(fingerprints(documents, width, text, doc_id), "fingerprints"), most_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def grouped(hashed: DataFrame, most_bits: int) -> DataFrame:
+    """Rows of :func:`fingerprints` with their ``component``, a fingerprint of the group, and its ``component_id``."""
     prints = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     groups = stored(connected_components(near_links(prints.select("fingerprint"), most_bits)), "groups")
     placed = prints.join(groups, prints["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     named = placed.groupBy("component").agg(F.min("first").alias("component_id"))
-    smallest = placed.join(named, "component").select("fingerprint", "component_id")
-    return hashed.join(smallest, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    smallest = placed.join(named, "component").select("fingerprint", "component", "component_id")
+    return hashed.join(smallest, "fingerprint")
 
 
 def without_near_copies(documents: DataFrame, width: int = 4, most_bits: int = MOST_BITS, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; rows without an id all stay."""
-    named = documents.where(F.col(doc_id).isNotNull())
-    found = near_copies(named, width, most_bits, text, doc_id)
-    first = found.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return named.join(first, doc_id, "left_semi").dropDuplicates([doc_id]).select(*documents.columns).union(
-        documents.where(F.col(doc_id).isNull())
-    )
+    """One row of each group of near copies: the one with the smallest id, then the least hash of its text.
+
+    Rows that share an id are told apart by their texts, and rows without an id come after all others.
+    """
+    found = grouped(stored(fingerprints(documents, width, text, doc_id), "fingerprints"), most_bits)
+    key = lambda name, text_hash: [F.coalesce(name, F.lit(0)).alias("id"), name.isNull().alias("unnamed"), text_hash.alias("text_hash")]
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = found.groupBy("component").agg(F.min(own).alias("first")).select(*key(F.col("first.doc_id"), F.col("first.text_hash")))
+    rows = documents.select(F.struct("*").alias("row"), *key(F.col(doc_id).cast("long"), F.xxhash64(text)))
+    names = ["id", "unnamed", "text_hash"]
+    return rows.join(first, names, "left_semi").dropDuplicates(names).select("row.*")

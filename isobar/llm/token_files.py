@@ -119,15 +119,26 @@ class TextEncoder:
 
     No piece of such a vocabulary spans a space that is followed by something
     else than white space, so texts are cut there and the ids of each cut are
-    remembered. Strings of special tokens count as ordinary text.
+    remembered. Strings of special tokens count as ordinary text, or with ``special``
+    as those tokens.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, special: bool = False):
         self.cut = re.compile(r"(?= \S)").split
         self.known = Words(vocabulary)
+        added = Tokenizer.from_str(vocabulary).get_added_tokens_decoder() if special else {}
+        self.special = {token.content: i.to_bytes(4, "little") for i, token in added.items()}
+        self.apart = re.compile(f"({'|'.join(map(re.escape, sorted(self.special, key=len, reverse=True)))})").split
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
+        if any(token in text for token in self.special):
+            # Every second part is a special token.
+            parts = self.apart(text)
+            return b"".join(self.special[p] if i % 2 else self.plain(p) for i, p in enumerate(parts))
+        return self.plain(text)
+
+    def plain(self, text: str) -> bytes:
         if len(self.known) > MEMO_ENTRIES:
             self.known.clear()
         return b"".join(map(self.known.__getitem__, self.cut(text)))
@@ -138,7 +149,7 @@ def worker_encoder(vocabulary: str) -> TextEncoder:
     kept = sys.modules.setdefault("isobar_worker_encoders", ModuleType("isobar_worker_encoders")).__dict__
     key = f"{hash(vocabulary)}"
     if key not in kept:
-        kept[key] = TextEncoder(vocabulary)
+        kept[key] = TextEncoder(vocabulary, special=True)
     return kept[key]
 
 
@@ -146,7 +157,8 @@ def write_token_files(documents: DataFrame, vocabulary: str, text: str = "text",
     """Encode every text, append the end id to each document and write the segments.
 
     ``vocabulary`` is the content of a ``tokenizers`` JSON file with byte-level
-    BPE. A null text is empty and gives the end id alone. Documents are ordered
+    BPE. Strings of its special tokens become those tokens, as the library has it.
+    A null text is empty and gives the end id alone. Documents are ordered
     by id, nulls first; rows that share an id are ordered by text and all kept.
     Returns the folder written.
     """
