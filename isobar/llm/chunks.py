@@ -1,10 +1,11 @@
 """Find passages that documents share, whole and to the byte.
 
-Every string of the judged length is filed under one anchor, the shorter string
-in it with the least hash, so equal strings meet under equal anchors wherever
-they stand. Neighbouring strings with one anchor form a chunk. Chunks whose
-anchor occurs once share nothing; those of the others are compared string by
-string, once for each kind of equal chunks.
+A gear hash rolls over every text, and the place of the least hash within reach
+decides where the text is cut. Cuts thus depend on nearby bytes only: they move along when
+text is inserted before them, and equal passages are cut alike. Chunks are
+deduplicated by digest. As a passage seldom begins or ends at a cut, the kinds of chunks
+that have their least hash in common are then compared string by string, which
+extends each match to its true ends.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from isobar.llm.storage import stored
 
 PASSAGE = 120
 LEAST_PASSAGE = 32
+#: Bytes that a value of the gear hash depends on; a power of two.
+GEAR_BYTES = 32
+#: What each byte adds to the gear hash.
+GEAR = np.random.default_rng(GEAR_BYTES).integers(0, 1 << 64, 256, np.uint64)
 GRAM = 8
 BLOCK = 1 << 16
 PLACE = np.uint64(BLOCK - 1)
@@ -34,6 +39,18 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(32)
 
 
+def gear_hashes(signs: np.ndarray) -> np.ndarray:
+    """The gear hash of every string of ``GEAR_BYTES``: shifted by one bit for each byte, then the byte's value added.
+
+    Two windows that follow each other give the hash of one twice as long.
+    """
+    hashes, size = GEAR[signs], 1
+    while size < GEAR_BYTES:
+        hashes = (hashes[:-size] << np.uint64(size)) + hashes[size:]
+        size *= 2
+    return mixed(hashes)
+
+
 def running_sums(signs: np.ndarray) -> np.ndarray:
     """Sums from which ``digests`` derives the hash of any string in ``signs``, at most ``BLOCK`` bytes."""
     grams = signs.astype(np.uint64)
@@ -64,11 +81,10 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def cut(signs: np.ndarray, ends: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """``start, size, anchor, digest`` of the chunks of texts that end at ``ends``."""
-    short = length // 4
-    window = length - short + 1
+    window = length - GEAR_BYTES + 1
     for at, block in blocks(signs, length):
         sums = running_sums(block)
-        hashes = digests(sums, short)
+        hashes = gear_hashes(block)
         least, reach = hashes & ~PLACE | np.arange(len(hashes), dtype=np.uint64), 1
         while 2 * reach <= window:
             least = np.minimum(least[:-reach], least[reach:])
@@ -178,10 +194,10 @@ def shared_passages(documents: DataFrame, passage: int = PASSAGE, text: str = "t
         raise ValueError(f"a passage has at least {LEAST_PASSAGE} bytes")
     columns = F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text")
     numbered = documents.select(*columns, F.monotonically_increasing_id().alias("row")).where(F.length("text") >= passage)
-    texts = stored(numbered, "texts")
-    cut_up = chunks(texts, passage)
-    often = cut_up.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    found = stored(cut_up.join(often, "anchor", "left_semi"), "chunks")
+    texts = stored(numbered, "texts", "zstd")
+    # One shuffle brings equal anchors together; a chunk with an anchor of its own shares nothing.
+    often = F.count(F.lit(1)).over(Window.partitionBy("anchor")) > 1
+    found = stored(chunks(texts, passage).withColumn("often", often).where("often").drop("often"), "chunks", "zstd")
     kinds = found.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "row", "start", "size")).alias("first"))
     parts = shared_parts(with_bytes(kinds.select("anchor", "digest", "n", "first.*"), texts), passage)
     parts = parts.withColumnsRenamed({"row": "first_row", "start": "first_start"})

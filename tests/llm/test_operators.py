@@ -52,9 +52,8 @@ def test_any_slice_of_packed_ids(ids):
 
 
 def test_token_files_hold_what_the_tokenizer_gives(spark, vocabulary):
-    texts = ODD + made_up(1, 40)
+    texts = ODD + made_up(1, 40) + ["a <|endoftext|> b<|endoftext|><|endoftext|>\n c", "<|endoftext| >"]
     plain = tokenizers.Tokenizer.from_str(vocabulary)
-    plain.encode_special_tokens = True
     want = [[*plain.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
     written = token_files.write_token_files(documents(spark, texts), vocabulary)
     rows = sorted(token_files.read_documents(spark, written).collect())
@@ -141,6 +140,14 @@ def test_near_copies_by_comparing_all_pairs(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept) == sorted(set(group))
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c = [t for t in made_up(21, 20) if len(t) > 400][:3]
+    rows = [(1, a, 0), (1, b, 1), (1, b, 2), (2, a, 3), (None, a, 4), (None, c, 5), (None, c, 6), (0, None, 7), (None, None, 8)]
+    kept = near_copies.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string, id int")).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept if r.text) == sorted([("1", a), ("1", b), ("None", c)])
+    assert [r.id for r in kept if r.text is None] == [7]
+
+
 def test_tiles_of_a_crowded_entry_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "TILE", 16)
     prints = [(1 << a | 1 << b,) for a, b in combinations(range(20), 2)] + [(0x7FFF << 40,)]
@@ -181,6 +188,18 @@ def test_shared_passages_are_found_after_insertions(spark):
     assert not chunks.shared_passages(documents(spark, made_up(9, 1))).count()
 
 
+def test_gear_hashes_roll():
+    """Each hash is the one before it, shifted, with the next byte added; what leaves the window is taken off."""
+    signs = np.frombuffer("Made up: é, ü and more signs.".encode(), np.uint8)
+    last, size = 0, chunks.GEAR_BYTES
+    rolled = []
+    for i, sign in enumerate(signs.tolist()):
+        gone = int(chunks.GEAR[signs[i - size]]) << size if i >= size else 0
+        last = (2 * last + int(chunks.GEAR[sign]) - gone) % 2**64
+        rolled.append(last)
+    assert chunks.gear_hashes(signs).tolist() == chunks.mixed(np.array(rolled[size - 1 :], np.uint64)).tolist()
+
+
 def plain_passages(rows: list[tuple[int | None, str | None]], length: int) -> list[tuple]:
     """All shared passages, by looking up every string of ``length`` bytes."""
     raw = [(t or "").encode() for _, t in rows]
