@@ -158,8 +158,13 @@ def without_near_copies(documents: DataFrame, width: int = 4, most_bits: int = M
     """
     found = grouped(stored(fingerprints(documents, width, text, doc_id), "fingerprints"), most_bits)
     key = lambda name, text_hash: [F.coalesce(name, F.lit(0)).alias("id"), name.isNull().alias("unnamed"), text_hash.alias("text_hash")]
-    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
-    first = found.groupBy("component").agg(F.min(own).alias("first")).select(*key(F.col("first.doc_id"), F.col("first.text_hash")))
+    copies = found.groupBy("component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "copies")
+    first = copies.groupBy("component").agg(F.min(own).alias("first"))
+    first = stored(first.select(*key(F.col("first.doc_id"), F.col("first.text_hash")), "first.copies"), "first-of-groups")
     rows = documents.select(F.struct("*").alias("row"), *key(F.col(doc_id).cast("long"), F.xxhash64(text)))
     names = ["id", "unnamed", "text_hash"]
-    return rows.join(first, names, "left_semi").dropDuplicates(names).select("row.*")
+    # Only rows given several times need to be told apart, so whole texts are seldom sorted for it.
+    once = rows.join(first.where("copies = 1"), names, "left_semi")
+    repeated = rows.join(first.where("copies > 1"), names, "left_semi").dropDuplicates(names)
+    return once.union(repeated).select("row.*")
