@@ -99,7 +99,9 @@ class Words(dict):
     """Ids of words and of their pieces, each found when it is first asked for."""
 
     def __init__(self, vocabulary: str):
-        self.tokenize = Tokenizer.from_str(vocabulary).model.tokenize
+        tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenize = tokenizer.model.tokenize
+        self.special = {token.content: i.to_bytes(4, "little") for i, token in tokenizer.get_added_tokens_decoder().items()}
         self.pieces = regex.compile(PIECES).findall
         self.letters = byte_letters()
 
@@ -126,8 +128,7 @@ class TextEncoder:
     def __init__(self, vocabulary: str, special: bool = False):
         self.cut = re.compile(r"(?= \S)").split
         self.known = Words(vocabulary)
-        added = Tokenizer.from_str(vocabulary).get_added_tokens_decoder() if special else {}
-        self.special = {token.content: i.to_bytes(4, "little") for i, token in added.items()}
+        self.special = self.known.special if special else {}
         self.apart = re.compile(f"({'|'.join(map(re.escape, sorted(self.special, key=len, reverse=True)))})").split
 
     def encode(self, text: str) -> bytes:
