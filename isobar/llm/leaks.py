@@ -9,9 +9,12 @@ reach the bound are verified by an edit-distance alignment kept to the band.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -19,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Q = 8
-EDITS = 0.05
+EDITS = 0.1
 BASE = 0x9E3779B97F4A7C15
 TABLE_BITS = 22
 BLOCK_CHARS = 2_000_000
 TEXT_CHARS = 1 << 20
+ALIGNED_CELLS = 1 << 20
 GAP = 0x110000
 
 
@@ -36,20 +40,22 @@ def codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def qgrams(signs: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of eight signs."""
+def qgrams(signs: np.ndarray, q: int) -> np.ndarray:
+    """Hashes of all runs of ``q`` signs, four or eight."""
     grams = signs.astype(np.uint64)
-    for step in (1, 2, 4):
+    for step in (1, 2, 4)[: q.bit_length() - 1]:
         grams = grams[:-step] * np.uint64(pow(BASE, step, 1 << 64)) + grams[step:]
     return grams * np.uint64(BASE)
 
 
 @dataclass
 class Items:
-    """A block of items and the index of their q-grams."""
+    """Items and the index of their runs of ``q`` signs."""
 
     ids: list[int]
-    texts: list[str]
+    q: int
+    signs: np.ndarray
+    lengths: np.ndarray
     budgets: np.ndarray
     needed: np.ndarray
     grams: np.ndarray
@@ -59,10 +65,11 @@ class Items:
     table: np.ndarray
 
     @classmethod
-    def of(cls, items: list[tuple[int, str]], rate: float) -> Items:
+    def of(cls, items: list[tuple[int, str]], rate: float, q: int) -> Items:
         lengths = np.array([len(t) for _, t in items])
-        budgets = np.minimum((lengths * rate).astype(np.int64), lengths // Q - 1)
-        grams = [qgrams(codes(t)) for _, t in items]
+        budgets = np.minimum((lengths * rate).astype(np.int64), lengths // q - 1)
+        signs = [codes(t) for _, t in items]
+        grams = [qgrams(s, q) for s in signs]
         item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
         place = np.concatenate([np.arange(len(g)) for g in grams])
         every = np.concatenate(grams)
@@ -70,13 +77,15 @@ class Items:
         unique, first = np.unique(every[order], return_index=True)
         table = np.zeros(1 << TABLE_BITS, bool)
         table[unique >> np.uint64(64 - TABLE_BITS)] = True
-        needed = lengths + 1 - Q * (budgets + 1)
-        ids, texts = [i for i, _ in items], [t for _, t in items]
-        return cls(ids, texts, budgets, needed, unique, np.append(first, len(every)), item[order], place[order], table)
-
-    def bands(self, signs: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``item, low, high``: bands of diagonals that share enough q-grams with an item."""
-        grams = qgrams(signs)
+        needed = lengths + 1 - q * (budgets + 1)
+        return cls(
+            [i for i, _ in items], q, np.concatenate(signs), lengths, budgets, needed,
+            unique, np.append(first, len(every)), item[order], place[order], table,
+        )
+
+    def bands(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``item, low``: bands of diagonals that share enough runs with an item, and their lowest diagonal."""
+        grams = qgrams(text, self.q)
         at = np.flatnonzero(self.table[grams >> np.uint64(64 - TABLE_BITS)])
         gram = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         same = self.grams[gram] == grams[at]
@@ -84,88 +93,132 @@ class Items:
         times = self.first[gram + 1] - self.first[gram]
         entry = np.repeat(self.first[gram] - np.cumsum(times) + times, times) + np.arange(times.sum())
         item = self.item[entry]
-        diagonal = np.repeat(at, times) - self.place[entry]
-        width = self.budgets[item] + 1
         # Each band is two budgets wide and begins in the middle of the one before.
-        upper = (diagonal + len(signs)) // width
-        span = 2 * len(signs) + 2
+        below = int(self.lengths.max()) + 1
+        upper = (np.repeat(at, times) - self.place[entry] + below) // (self.budgets[item] + 1)
+        span = len(text) + below + 1
         found, counts = np.unique(np.concatenate([item * span + upper, item * span + upper - 1]), return_counts=True)
-        for key in found[counts >= self.needed[found // span]].tolist():
-            k, band = divmod(key, span)
-            low = band * (int(self.budgets[k]) + 1) - len(signs)
-            yield k, low, low + 2 * int(self.budgets[k]) + 1
-
-
-def least_edits(item: np.ndarray, text: np.ndarray, low: int, high: int) -> int:
-    """Fewest edits that turn ``item`` into a part of ``text``, on diagonals ``low`` to ``high``."""
-    width = high - low + 1
-    before, after = max(-low, 0), max(high + len(item) - len(text), 0)
-    line = np.pad(text.astype(np.int64), (before, after), constant_values=-1)[low + before :]
-    steps = np.arange(width)
-    edits = np.zeros(width, np.int64)
-    for i, sign in enumerate(item.tolist()):
-        match = edits + (line[i : i + width] != sign)
-        np.minimum(match[:-1], edits[1:] + 1, out=match[:-1])
-        edits = np.minimum.accumulate(match - steps) + steps
-    return int(edits.min())
-
-
-def find_items(texts: list[str], items: Items) -> Iterator[tuple[int, int, int]]:
-    """``text, item, edits`` for every item that occurs in a text within its budget."""
-    overlap = max(map(len, items.texts)) * 2
-    group: list[tuple[int, str]] = []
-    held = 0
-    best: dict[tuple[int, int], int] = {}
-
-    def search() -> None:
-        signs = np.concatenate([np.append(codes(t), np.uint32(GAP)) for _, t in group])
-        starts = np.cumsum([0, *[len(t) + 1 for _, t in group]])
-        for k, low, high in items.bands(signs) if len(signs) >= Q else ():
-            item, budget = items.texts[k], int(items.budgets[k])
-            # The band may touch two texts; the item lies in one of them.
-            near = np.searchsorted(starts, [max(low, 0), max(high, 0)], side="right") - 1
-            for n in range(near[0], min(near[1], len(group) - 1) + 1):
-                number, text = group[n]
-                if best.get((number, k), budget + 1) == 0:
-                    continue
-                a, b = low - int(starts[n]), high - int(starts[n])
-                begin = max(a - budget, 0)
-                part = text[begin : b + len(item) + budget + 1]
-                if item in part:
-                    edits = 0
-                elif budget and part:
-                    edits = least_edits(codes(item), codes(part), a - begin, b - begin)
-                else:
-                    continue
-                if edits <= budget:
-                    best[number, k] = min(edits, best.get((number, k), edits))
-
-    for number, text in enumerate(texts):
-        for start in range(0, max(len(text), 1), TEXT_CHARS):
-            part = text[start : start + TEXT_CHARS + overlap]
-            group.append((number, part))
-            held += len(part)
-            if held >= TEXT_CHARS:
-                search()
-                group, held = [], 0
-    if group:
-        search()
-    yield from ((number, k, edits) for (number, k), edits in best.items())
-
-
-def blocks(benchmark: DataFrame, rate: float) -> Iterator[Items]:
+        item, band = np.divmod(found[counts >= self.needed[found // span]], span)
+        return item, band * (self.budgets[item] + 1) - below
+
+    def search(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """``item, end, edits`` of the items that occur in ``text`` within their budget."""
+        item, low = self.bands(text)
+        order = np.argsort(self.lengths[item], kind="stable")
+        item, low = item[order], low[order]
+        cells = np.cumsum(self.lengths[item] + 2 * (self.budgets[item] + 1))
+        for part in np.split(np.arange(len(item)), np.flatnonzero(np.diff(cells // ALIGNED_CELLS)) + 1):
+            if len(part):
+                edits, end = self.align(text, item[part], low[part])
+                near = edits <= self.budgets[item[part]]
+                yield item[part][near], end[near], edits[near]
+
+    def align(self, text: np.ndarray, item: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Fewest edits between each item and a part of ``text`` in its band, and the part's end.
+
+        All bands are aligned at once, one sign of the items after another. A band
+        leaves as soon as no alignment in it can keep the budget; its edits are
+        then given as one more than that.
+        """
+        length, budget = self.lengths[item], self.budgets[item]
+        edits, end = budget + 1, np.zeros(len(item), np.int64)
+        steps = np.arange(2 * int(budget.max()) + 2, dtype=np.int32)
+        begin = np.cumsum(self.lengths)[item] - length
+        line = text[np.clip(low[:, None] + np.arange(length.max() + len(steps)), 0, len(text) - 1)]
+        row, left = np.zeros((len(item), len(steps)), np.int32), np.arange(len(item))
+        for i in range(int(length.max())):
+            sign = self.signs[begin[left] + i]
+            match = row + (line[:, i : i + len(steps)] != sign[:, None])
+            np.minimum(match[:, :-1], row[:, 1:] + 1, out=match[:, :-1])
+            row = np.minimum.accumulate(match - steps, axis=1) + steps
+            done = length[left] == i + 1
+            if done.any():
+                ended = left[done]
+                # Shorter items have narrower bands; an occurrence that ends beyond belongs to another band.
+                last = np.where(steps < 2 * (budget[ended, None] + 1), row[done], len(text) + i)
+                least = last.argmin(axis=1)
+                edits[ended] = np.minimum(last[np.arange(len(ended)), least], edits[ended])
+                end[ended] = low[ended] + least + i + 1
+            if done.any() or i % 8 == 7:
+                stay = ~done & (row.min(axis=1) <= budget[left])
+                row, line, left = row[stay], line[stay], left[stay]
+                if not len(left):
+                    break
+        return edits, end
+
+
+@dataclass
+class Block:
+    """A part of the benchmark: items to find with edits, and short ones to find as whole words."""
+
+    indexes: list[Items]
+    words: ahocorasick.Automaton | None
+
+    @classmethod
+    def of(cls, items: list[tuple[int, str]], rate: float) -> Block:
+        short = defaultdict(list)
+        for i, text in items:
+            if len(text) < Q:
+                short[text].append(i)
+        words = ahocorasick.Automaton() if short else None
+        for text, ids in short.items():
+            words.add_word(text, (len(text), ids))
+        if short:
+            words.make_automaton()
+        # With runs of eight signs, the bound would leave items of under 32 signs fewer edits than their share.
+        kinds = [(Q // 2, [x for x in items if Q <= len(x[1]) < 4 * Q]), (Q, [x for x in items if len(x[1]) >= 4 * Q])]
+        return cls([Items.of(some, rate, q) for q, some in kinds if some], words)
+
+
+def whole_words(text: str, words: ahocorasick.Automaton) -> Iterator[int]:
+    """Ids of the short items that stand in ``text`` with no letter, digit or underscore next to them."""
+    joined = lambda at: 0 <= at < len(text) and (text[at].isalnum() or text[at] == "_")
+    for last, (length, ids) in words.iter(text):
+        if not joined(last + 1) and not joined(last - length):
+            yield from ids
+
+
+def find_items(texts: list[str], block: Block) -> list[tuple[int, int, int]]:
+    """``text, item id, edits`` for every item that occurs in a text within its budget."""
+    best: dict[tuple[int, int, int], int] = {}
+    if block.words is not None:
+        best |= {(n, -1, i): 0 for n, text in enumerate(texts) for i in whole_words(text, block.words)}
+    for kind, items in enumerate(block.indexes):
+        # No alignment within its budget spans the gap between two texts.
+        gap = np.full(int(items.budgets.max()) + 1, GAP, np.uint32)
+        overlap = int(items.lengths.max()) * 2
+        parts = ((n, t[i : i + TEXT_CHARS + overlap]) for n, t in enumerate(texts) for i in range(0, len(t), TEXT_CHARS))
+        group: list[np.ndarray] = [gap]
+        numbers, starts, held = [], [], len(gap)
+        for number, part in chain(parts, [(None, "")]):
+            if number is not None:
+                numbers.append(number)
+                starts.append(held)
+                group += [codes(part), gap]
+                held += len(part) + len(gap)
+            if numbers and (number is None or held >= TEXT_CHARS):
+                for item, end, edits in items.search(np.concatenate(group)):
+                    text = np.searchsorted(starts, end - 1, side="right") - 1
+                    for n, k, e in zip(text.tolist(), item.tolist(), edits.tolist()):
+                        key = numbers[n], kind, k
+                        best[key] = min(e, best.get(key, e))
+                group, numbers, starts, held = [gap], [], [], len(gap)
+    return [(n, i if kind < 0 else block.indexes[kind].ids[i], e) for (n, kind, i), e in best.items()]
+
+
+def blocks(benchmark: DataFrame, rate: float) -> Iterator[Block]:
     """The benchmark's items (``item_id, text``) in blocks of bounded size."""
     block, held = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset=["text"]).toLocalIterator():
         item = plain(row.text)
-        if len(item) >= Q:
+        if item:
             block.append((row.item_id, item))
             held += len(item)
         if held >= BLOCK_CHARS:
-            yield Items.of(block, rate)
+            yield Block.of(block, rate)
             block, held = [], 0
     if block:
-        yield Items.of(block, rate)
+        yield Block.of(block, rate)
 
 
 def find_leaks(
@@ -174,9 +227,9 @@ def find_leaks(
     """``doc_id, item_id, edits`` for every benchmark item (``item_id, text``) that occurs in a document.
 
     Case and the kind and length of white space don't count. An item may differ
-    by ``rate`` edits a character. Items that are null or shorter than eight
-    characters are void, null texts hold nothing, and repeated rows give
-    repeated results. The benchmark is searched for in blocks of bounded size,
+    by ``rate`` edits a character; one of under eight characters has to stand in
+    the text as it is, as whole words. Items that are null or blank are void,
+    null texts hold nothing, and repeated rows give repeated results. The benchmark is searched for in blocks of bounded size,
     each in one pass over the documents.
     """
     spark = documents.sparkSession
@@ -187,9 +240,9 @@ def find_leaks(
 
         def leaks(batches: Iterable[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                hits = list(find_items([plain(t.as_py() or "") for t in batch.column(1)], shared.value))
+                hits = find_items([plain(t.as_py() or "") for t in batch.column(1)], shared.value)
                 columns = [batch.column(0).take(pa.array([n for n, _, _ in hits], pa.int64()))]
-                columns += [pa.array([shared.value.ids[k] for _, k, _ in hits], pa.int64()), pa.array([e for *_, e in hits], pa.int32())]
+                columns += [pa.array([i for _, i, _ in hits], pa.int64()), pa.array([e for *_, e in hits], pa.int32())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "edits"])
 
         found = found.union(rows.mapInArrow(leaks, found.schema))

@@ -5,14 +5,12 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 import tokenizers
 import xxhash
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from isobar.llm import chat, chunks, components, languages, leaks, mixing, near_copies, queries, repeats, text_prints, token_files, url_rules
 from tests.conftest import folder
@@ -75,18 +73,45 @@ def test_leaks_are_found_with_edits_and_clean_texts_are_left(spark):
     assert found == {(30, 0): 0, (31, 1): 0, (32, 0): 2}
     assert {r.doc_id for r in leaks.without_leaks(frame, benchmark).collect()} == set(range(len(texts))) - {30, 31, 32}
     assert leaks.find_leaks(frame, benchmark.limit(0)).count() == 0
+    assert leaks.find_leaks(frame.limit(0), benchmark).count() == 0
+    word = spark.createDataFrame([(1, "Word"), (2, " "), (3, "wor")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in leaks.find_leaks(frame, word).collect()] == [(texts.index("word"), 1)]
 
 
-@given(st.text("abc", min_size=1, max_size=12), st.text("abc", max_size=20))
-@settings(max_examples=60, deadline=None)
-def test_banded_alignment_is_the_edit_distance(item, text):
+def fewest_edits(item: str, text: str) -> int:
+    """Edits between ``item`` and the part of ``text`` that is most like it, by the whole table of distances."""
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
         last, row = row, [i]
         for j, b in enumerate(text, 1):
             row.append(min(last[j - 1] + (a != b), last[j] + 1, row[-1] + 1))
-    got = leaks.least_edits(leaks.codes(item), leaks.codes(text), -len(item), len(text))
-    assert got == min(row)
+    return min(row)
+
+
+@pytest.mark.parametrize("part", [1 << 20, 150])
+def test_leaks_are_those_that_plain_edit_distance_finds(monkeypatch, part):
+    monkeypatch.setattr(leaks, "TEXT_CHARS", part)
+    pick = random.Random(part)
+    line = lambda n: "".join(pick.choices("abcde ", k=n)).strip() or "a"
+    items = [line(n) for n in [1, 2, 3, 5, 7, 8, 9, 10, 12, 15, 19, 20, 23, 29, 30, 31, 32, 33, 39, 40, 41, 60, 75, 75]]
+    texts = ["", "a", *items]
+    for _ in range(150):
+        some = list(pick.choice(items))
+        for _ in range(pick.randrange(len(some) // 8 + 2)):
+            at = pick.randrange(len(some) + 1)
+            some[at : at + pick.randrange(2)] = pick.choice(["", "a", "x"])
+        texts.append(line(pick.randrange(1, 300)) + " " + "".join(some) + pick.choice(["", " ", "b"]) + line(pick.randrange(1, 200)))
+    expected = set()
+    for (n, text), (i, item) in product(enumerate(texts), enumerate(items)):
+        if len(item) < 8:
+            edits = 0 if re.search(rf"(?<!\w){re.escape(item)}(?!\w)", text) else 1
+        else:
+            edits = fewest_edits(item, text)
+        if edits <= len(item) // 10:
+            expected.add((n, i, edits))
+    found = leaks.find_items(texts, leaks.Block.of([*enumerate(items)], 0.1))
+    assert len(found) == len({*found}) and {*found} == expected
+    assert {e for *_, e in expected} >= {0, 1, 2, 3, 4}
 
 
 def test_url_rules_by_trying_every_rule(spark):
