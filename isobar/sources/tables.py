@@ -50,6 +50,26 @@ def written(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+
+
+def versions(spark: SparkSession, path: str, complete: bool = True) -> list[int]:
+    """Numbers of a versioned table's versions (folders ``v=<number>``) in ascending order."""
+    if not path_exists(spark, path):
+        return []
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [st.getPath() for st in fs.listStatus(root) if st.isDirectory()]
+    return sorted(int(f.getName()[2:]) for f in folders if not complete or fs.exists(hadoop.Path(f, "_SUCCESS")))
+
+
+def next_version(spark: SparkSession, path: str) -> int:
+    return max(versions(spark, path, complete=False), default=0) + 1
+
+
 def ensure_table(spark: SparkSession, spec: SeriesSpec, path: str, with_position: bool = True) -> None:
     """Create an empty series table at ``path`` when none exists (idempotent)."""
     schema = spec.struct()
