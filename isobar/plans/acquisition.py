@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from isobar.functions import normalise_country, normalise_postal_code, request_url, utf8_text
 from isobar.operators.geocode import gazetteer_places, resolve
-from isobar.operators.parse import OK
-from isobar.plans.common import FEED_RECORDS_SQL, records
+from isobar.operators.parse import OK, parse_records
+from isobar.plans.common import FEED_RECORDS_SQL, messages, records
 from isobar.schemas import RECORD_ID
 from isobar.sources.messages import read_messages, table_path
 from isobar.sources.polling import register_polling
@@ -242,6 +242,44 @@ def scheduled_poll_publish(
     return records.select("topic", utf8_text("key").alias("key_text"), "timestamp", utf8_text("value").alias("body"))
 
 
+def _places_of_keys(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
+    """The gazetteer place that each distinct ``key_text`` ('CC:CODE') names; keys without a place are left out."""
+    keys = keys.select(
+        "key_text",
+        normalise_postal_code(F.substring_index("key_text", ":", -1)).alias("code_norm"),
+        normalise_country(F.substring_index("key_text", ":", 1)).alias("country_norm"),
+    )
+    return resolve(keys, _gazetteer(spark, folder), ["key_text"]).filter(F.col("resolved"))
+
+
+def poll_delivery_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each polled place really delivers data, next to the interval wanted for it.
+
+    A body that a retry delivers again counts once, at its first arrival. Bodies are reduced to
+    digests as they are parsed, so only keys, digests and times are grouped.
+    """
+    tagged = messages(spark, folder).withColumn("key", F.struct("key", F.sha2("value", 256).alias("digest")))
+    p = F.col("p")
+    usable = parse_records(tagged).filter((F.col("status") == OK) & F.col("key.key").isNotNull() & p.lat.isNotNull() & p.lon.isNotNull())
+    deliveries = usable.groupBy("key.key", "key.digest").agg(F.min("received").alias("received"))
+    keys = deliveries.groupBy(utf8_text("key").alias("key_text")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("received").alias("first"), F.max("received").alias("last")
+    )
+    named = keys.join(_places_of_keys(spark, folder, keys.select("key_text")).select("key_text", "place_id"), "key_text")
+    found = named.groupBy("place_id").agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+    places = request_urls(spark, folder).select("place_id").join(poll_intervals(spark, folder), "place_id").join(found, "place_id", "left")
+    gap = (F.unix_micros("last") - F.unix_micros("first")) / 1_000_000 / F.when(F.col("n") > 1, F.col("n") - 1)
+    return places.select(
+        "place_id",
+        "interval_s",
+        F.coalesce("n", F.lit(0)).cast("long").alias("n_deliveries"),
+        F.col("first").alias("first_delivery"),
+        F.col("last").alias("last_delivery"),
+        gap.alias("mean_gap_s"),
+        F.coalesce(gap > F.col("interval_s"), F.lit(True)).alias("behind"),
+    )
+
+
 def coordinate_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Keys whose bodies echo coordinates far from their gazetteer place.
 
@@ -254,13 +292,7 @@ def coordinate_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
     recs = recs.select(*RECORD_ID, utf8_text("key").alias("key_text"), p.lat.alias("lat"), p.lon.alias("lon"))
     pairs = recs.dropDuplicates(RECORD_ID).groupBy("key_text", "lat", "lon").agg(F.count(F.lit(1)).alias("n"))
-    keys = pairs.select("key_text").distinct()
-    keys = keys.select(
-        "key_text",
-        normalise_postal_code(F.substring_index("key_text", ":", -1)).alias("code_norm"),
-        normalise_country(F.substring_index("key_text", ":", 1)).alias("country_norm"),
-    )
-    placed = resolve(keys, _gazetteer(spark, folder), ["key_text"]).filter(F.col("resolved"))
+    placed = _places_of_keys(spark, folder, pairs.select("key_text").distinct())
     placed = placed.select("key_text", "place_id", F.col("lat").alias("g_lat"), F.col("lon").alias("g_lon"))
     j = pairs.join(placed, "key_text")
     return j.groupBy("key_text", "place_id").agg(
@@ -359,3 +391,31 @@ SELECT key_text, place_id, count(*) AS n_records, count(DISTINCT (lat, lon)) AS
 FROM keyed JOIN chosen USING (key_text) GROUP BY key_text, place_id
 """
 )
+
+POLL_DELIVERY_CHECK_SQL = _GEOCODE_CTE + ",\n" + FEED_RECORDS_SQL + """,
+deliveries AS (
+  SELECT r."key", min(r.received) AS received FROM records r JOIN parsed p USING (topic, "partition", "offset")
+  WHERE status = 'ok' AND r."key" IS NOT NULL AND p.lat IS NOT NULL AND p.lon IS NOT NULL GROUP BY r."key", r.value
+),
+keys AS (
+  SELECT DISTINCT "key", upper(regexp_replace(split_part(decode("key"), ':', -1), '[\\s\\-]', '', 'g')) AS code_norm,
+         nullif(upper(trim(split_part(decode("key"), ':', 1))), '') AS country_norm
+  FROM deliveries
+),
+named AS (
+  SELECT k."key", g.place_id FROM keys k JOIN places g
+    ON g.place_code_norm = k.code_norm AND (k.country_norm IS NULL OR g.place_country_norm = k.country_norm)
+  QUALIFY row_number() OVER (PARTITION BY k."key" ORDER BY g.accuracy DESC NULLS LAST, g.place_id) = 1
+),
+found AS (
+  SELECT place_id, count(*) AS n, min(received) AS first, max(received) AS last FROM deliveries JOIN named USING ("key") GROUP BY place_id
+),
+polled AS (
+  SELECT place_id, CAST(min(CASE WHEN poll_interval_s >= 1 THEN poll_interval_s ELSE 90 END) AS INTEGER) AS interval_s
+  FROM lookup WHERE resolved GROUP BY place_id
+),
+gaps AS (SELECT *, CASE WHEN n > 1 THEN (epoch_us(last) - epoch_us(first)) / 1000000 / (n - 1) END AS gap FROM polled LEFT JOIN found USING (place_id))
+SELECT place_id, interval_s, coalesce(n, 0) AS n_deliveries, first AS first_delivery, last AS last_delivery, gap AS mean_gap_s,
+       coalesce(gap > interval_s, true) AS behind
+FROM gaps
+"""

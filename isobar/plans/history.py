@@ -26,15 +26,19 @@ def hourly_forecast_history(spark: SparkSession, folder: str) -> DataFrame:
     return _written_by_day(history, f"{work_folder(spark, 'hourly-history')}/hourly_history")
 
 
+def repaired_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly table with hours and amounts that the declared schema loses; ``change`` names what they change."""
+    parsed = parse_records(messages(spark, folder), TOLERANT_SCHEMA)
+    rows = accepted(hourly_candidates(parsed.withColumn("p", repaired_body(F.col("p"))), also=["declared"]))
+    return merge_with_changes(read_stored(spark, folder, HOURLY), rows, HOURLY)
+
+
 def hourly_repair_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the hourly table with hours and amounts that the declared schema loses; return the rows this changes.
 
     The whole table is written in the layout of a loaded series, so an ingest can go on with it.
     """
-    parsed = parse_records(messages(spark, folder), TOLERANT_SCHEMA)
-    rows = accepted(hourly_candidates(parsed.withColumn("p", repaired_body(F.col("p"))), also=["declared"]))
-    merged = merge_with_changes(read_stored(spark, folder, HOURLY), rows, HOURLY)
-    table = _written_by_day(merged, f"{work_folder(spark, 'hourly-repair')}/hourly")
+    table = _written_by_day(repaired_hourly(spark, folder), f"{work_folder(spark, 'hourly-repair')}/hourly")
     return table.where("change is not null").select(*HOURLY.key, "change", *HOURLY.values)
 
 
@@ -60,7 +64,7 @@ WINDOW w AS (PARTITION BY lat, lon, "timestamp" ORDER BY received NULLS FIRST, "
 
 _AMOUNT = """CASE WHEN json_type(e.e, '$.{a}') = 'OBJECT' AND json_type(e.e, '$.{a}."1h"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN CAST(json_extract(e.e, '$.{a}."1h"') AS DOUBLE) ELSE c.{a} END AS {a}"""
-HOURLY_REPAIR_BACKFILL_SQL = SERIES_SQL + f""",
+REPAIRED_HOURS_SQL = SERIES_SQL + f""",
 repaired_candidates AS (
   SELECT c.* REPLACE (
     CASE WHEN json_type(e.e, '$.dt') IN ('BIGINT', 'UBIGINT') AND CAST(json_extract(e.e, '$.dt') AS BIGINT) > 253402300799
@@ -74,7 +78,8 @@ repaired_latest AS (
   WHERE lat IS NOT NULL AND lon IS NOT NULL AND "timestamp" IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY lat, lon, "timestamp"
                              ORDER BY received DESC, "partition" DESC, "offset" DESC, pos DESC) = 1
-)
+)"""
+HOURLY_REPAIR_BACKFILL_SQL = REPAIRED_HOURS_SQL + f"""
 SELECT r.lat, r.lon, r."timestamp", CASE WHEN h.lat IS NULL THEN 'added' ELSE 'changed' END AS change,
        {", ".join("r." + v for v in HOURLY.values)}
 FROM repaired_latest r LEFT JOIN hourly_loaded h ON r.lat = h.lat AND r.lon = h.lon AND r."timestamp" = h."timestamp"
