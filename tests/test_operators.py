@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import random
+import sqlite3
 
 import pandas as pd
 import pytest
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from isobar.operators.ordering import arrival_index
 from isobar.operators.sequence import with_previous, with_running_max_before
-from isobar.sources.callback import FolderStore, write_partitions
+from isobar.sources.callback import DbApiStore, write_partitions, write_tables
 from isobar.sources.transport import HttpTransport, fetch
 
 T0 = dt.datetime(2026, 4, 6)
@@ -86,20 +86,37 @@ def test_credential_stays_out_of_text():
 
 def test_callback_rolls_back_and_commits_each_partition_once(spark, tmp_path):
     df = spark.range(0, 1000).repartition(6).select(F.col("id"), (F.col("id") * 2).alias("v"))
-    store = FolderStore(str(tmp_path / "store"))
+
+    def write(chunk: pd.DataFrame, output) -> None:
+        # Made-up failure: the first attempt of every second partition raises after writing.
+        output.append(chunk)
+        if output.attempt == 1 and output.partition % 2 == 0:
+            raise RuntimeError("made-up failure")
+
+    back = write_tables(df, write, str(tmp_path / "store"))
+    assert sorted(back.collect()) == sorted(df.collect())
+    with pytest.raises(Exception, match="made-up failure"):
+        write_tables(df, write, str(tmp_path / "once"), max_passes=1)
+    assert not [f for f in (tmp_path / "once").rglob("part-*")]
+
+
+def test_callback_into_a_database_commits_each_partition_once(spark, tmp_path):
+    df = spark.range(0, 1000).repartition(6)
+    path = str(tmp_path / "rows.db")
+    connect = lambda: sqlite3.connect(path, timeout=60)
+    with connect() as conn:
+        conn.execute("CREATE TABLE ids (id INTEGER)")
 
     def write(chunk: pd.DataFrame, txn) -> None:
-        # Made-up failure: every partition's first attempt raises after writing.
-        store.append(txn, chunk)
+        # Made-up failure: the first attempt of every second partition raises after writing.
+        txn["conn"].executemany("INSERT INTO ids VALUES (?)", [(int(i),) for i in chunk["id"]])
         if txn["attempt"] == 1 and txn["partition"] % 2 == 0:
             raise RuntimeError("made-up failure")
 
-    statuses = write_partitions(df, store, write)
-    assert all(s[2] for s in statuses)
-    back = spark.read.parquet(store.committed_path())
-    assert back.count() == 1000
-    assert back.select("id").distinct().count() == 1000
-    assert not os.listdir(os.path.join(store.root, "staging"))
+    for _ in range(2):
+        assert all(s[2] for s in write_partitions(df, DbApiStore(connect), write))
+    with connect() as conn:
+        assert sorted(i for (i,) in conn.execute("SELECT id FROM ids")) == list(range(1000))
 
 
 @pytest.mark.parametrize("files", [2, 5])
