@@ -2,53 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
+def heavy_hitters(df: DataFrame, keys: Sequence[str], k: int, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent combinations of ``keys`` with their estimated number of rows, ``est``.
 
-
-def heavy_hitters(df: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Misra-Gries summary of the frequency of ``keys``, with at most k counters.
-
-    Each task reduces its rows to at most k counters; the summaries are then
-    added per key and reduced once more (Agarwal et al., "Mergeable
-    summaries"). Every estimate ``est`` undercounts its key by at most
-    N / (k + 1), N being the number of rows, and a key absent from the
-    result has fewer than N / (k + 1) rows. No task ever holds more than one
-    partition's distinct keys, and the final reduction sees at most k
-    counters per task.
+    Every task keeps one sketch of at most ``tracked`` combinations, and Spark merges the
+    sketches. An estimate is off by less than ``4 / tracked`` of all rows.
     """
-    keys = list(keys)
-    key_fields = [f for f in df.schema.fields if f.name in keys]
-    out_schema = T.StructType([*key_fields, T.StructField("est", T.LongType())])
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
-        for pdf in batches:
-            counts = pdf.groupby(keys, dropna=False).size()
-            total = counts if total is None else total.add(counts, fill_value=0)
-            total = _reduce(total, k)
-        if total is not None and len(total):
-            yield total.rename("est").reset_index().astype({"est": "int64"})
-
-    partial = df.select(*keys).mapInPandas(summarise, out_schema)
-    merged = partial.groupBy(*keys).agg(F.sum("est").alias("est"))
-    # The merged summaries hold at most k counters per task, so ranking them
-    # in one window is bounded by the number of tasks, not by the data.
-    ranked = merged.withColumn("_r", F.row_number().over(Window.orderBy(F.col("est").desc())))
-    cut = F.max(F.when(F.col("_r") == k + 1, F.col("est"))).over(Window.partitionBy())
-    reduced = ranked.withColumn("_cut", F.coalesce(cut, F.lit(0)))
-    est = F.col("est") - F.col("_cut")
-    return reduced.filter(F.col("_r") <= k).select(*keys, est.alias("est")).filter(F.col("est") > 0)
+    kind = T.StructType([df.schema[c] for c in keys])
+    item = df.select(F.to_json(F.struct(*keys)).alias("item"))
+    top = item.agg(F.expr(f"approx_top_k(item, {int(k)}, {int(tracked)})").alias("top"))
+    found = top.select(F.inline("top").alias("item", "est"))
+    return found.select(F.from_json("item", kind).alias("key"), "est").select("key.*", "est")
