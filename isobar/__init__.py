@@ -26,6 +26,6 @@ import sys as _sys
 
 from pyspark import cloudpickle as _cloudpickle
 
-# Python task code of this package (the fetcher, the row-writing sink) is shipped to executors by value, so workers need no
-# separate installation of the package.
+# Python task code of this package (the fetcher, the row-writing sink) is shipped to
+# executors by value, so workers need no separate installation of the package.
 _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
