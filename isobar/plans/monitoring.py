@@ -6,7 +6,6 @@ Each job streams the records of a folder until all are processed and returns its
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from isobar.plans.common import FEED_SQL, MESSAGES, SERIES_SQL
@@ -121,35 +120,11 @@ def stream_dedup_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, f"{root}/deliveries", DELIVERIES).select("partition", "offset", "timestamp", "key_text")
 
 
-RAIN = T.StructType(
-    [
-        T.StructField("lat", T.DoubleType()),
-        T.StructField("lon", T.DoubleType()),
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("n_minutes", T.LongType()),
-        T.StructField("max_precip", T.DoubleType()),
-        T.StructField("mean_precip", T.DoubleType()),
-        T.StructField("alert", T.BooleanType()),
-    ]
-)
-
-
 def stream_rain_windows(spark: SparkSession, folder: str, threshold: float = 2.5) -> DataFrame:
     """Rain alerts: ten-minute windows per location whose peak rate reaches ``threshold``."""
     root, stream = _stream(spark, folder, "stream_rain")
-    windows = monitors.rain_windows(stream, threshold)
-    sink = merge_sink(f"{root}/windows", RAIN, replace_by_key(["lat", "lon", "window_start"]))
-    q = (
-        windows.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    table = read_latest(spark, f"{root}/windows", RAIN)
-    return table.filter(F.col("alert")).select("lat", "lon", "window_start", "n_minutes", "max_precip", "mean_precip")
-
+    monitors.start_rain_windows(stream, root, f"{root}/checkpoint", threshold).awaitTermination()
+    return monitors.rain_alerts(spark, root)
 
 
 # Reference SQL (DuckDB) stating what each job returns; tests compare against it.

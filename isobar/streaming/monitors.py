@@ -8,18 +8,16 @@ and stale bodies arrive hours after they were issued.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from isobar.functions import utf8_text
 from isobar.functions.weather import utc_hour_start, wall_time_seconds
 from isobar.operators.flatten import accepted, current_candidates, minute_candidates
 from isobar.operators.parse import OK, parse_records
-from isobar.schemas import RECORD_ID
+from isobar.schemas import MINUTE, RECORD_ID
+from isobar.sources.tables import ensure_table, stored_schema, upsert_parquet
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -87,68 +85,61 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
-RAIN_STATE = "minutes string"
-RAIN_OUTPUT = "lat double, lon double, window_start timestamp_ntz, n_minutes long, max_precip double, mean_precip double, alert boolean"
+RAIN_WINDOWS = T.StructType(
+    [
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("n_minutes", T.LongType()),
+        T.StructField("max_precip", T.DoubleType()),
+        T.StructField("mean_precip", T.DoubleType()),
+        T.StructField("alert", T.BooleanType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
 
 
-def minute_revisions(records: DataFrame) -> DataFrame:
-    """Accepted per-minute rows with their arrival position and 10-minute window."""
-    rows = accepted(minute_candidates(parse_records(records)))
+def rain_windows(minutes: DataFrame, threshold: float = 2.5) -> DataFrame:
+    """Ten-minute windows per location over its minute rows; ``alert`` where the peak rate reaches ``threshold``."""
     start = F.timestamp_add(
         "SECOND",
         F.floor(wall_time_seconds("timestamp") / 600) * 600,
         F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
     )
-    return rows.select(
-        "lat",
-        "lon",
-        start.alias("window_start"),
-        "timestamp",
-        "precipitation",
-        "received",
-        "partition",
-        "offset",
-        "pos",
+    windows = minutes.groupBy("lat", "lon", start.alias("window_start")).agg(
+        F.count("precipitation").alias("n_minutes"),
+        F.max("precipitation").alias("max_precip"),
+        F.avg("precipitation").alias("mean_precip"),
     )
+    alert = F.coalesce(F.col("max_precip") >= threshold, F.lit(False))
+    return windows.select("*", alert.alias("alert"), F.to_date("window_start").alias("day"))
 
 
-def rain_windows(records: DataFrame, threshold: float = 2.5) -> DataFrame:
-    """Ten-minute windows per location whose peak rate reaches ``threshold``.
+def start_rain_windows(records: DataFrame, root: str, checkpoint: str, threshold: float = 2.5):
+    """Start keeping the table of rain windows under ``root`` while records stream in; load what is there and stop.
 
-    State per (location, window) keeps the latest revision of each of its at
-    most ten minutes, with the arrival position that wrote it; every batch
-    touching a window re-emits the window's row (``alert`` false once a
-    revision lowers it below the threshold), and the sink upserts by key.
+    The latest revision of every minute is kept in a table by day, with the
+    arrival position that wrote it. A batch updates its minutes there, then the
+    windows of the days it touched (``alert`` turns false once a revision lowers
+    a window below the threshold). A window never reaches into a second day.
     """
-    rows = minute_revisions(records)
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        import json
-
-        minutes = json.loads(state.get[0]) if state.exists else {}
-        for pdf in batches:
-            for ts, p, rcv, part, off, pos in zip(
-                pdf["timestamp"], pdf["precipitation"], pdf["received"], pdf["partition"], pdf["offset"], pdf["pos"]
-            ):
-                order = [pd.Timestamp(rcv).value, int(part), int(off), int(pos)]
-                k = str(pd.Timestamp(ts).value)
-                if k not in minutes or minutes[k][0] < order:
-                    minutes[k] = [order, None if pd.isna(p) else float(p)]
-        state.update((json.dumps(minutes),))
-        values = [v[1] for v in minutes.values() if v[1] is not None]
-        peak = max(values) if values else None
-        yield pd.DataFrame(
-            {
-                "lat": [key[0]],
-                "lon": [key[1]],
-                "window_start": [key[2]],
-                "n_minutes": [len(values)],
-                "max_precip": [peak],
-                "mean_precip": [sum(values) / len(values) if values else None],
-                "alert": [peak is not None and peak >= threshold],
-            }
-        )
-
-    return rows.groupBy("lat", "lon", "window_start").applyInPandasWithState(
-        update, RAIN_OUTPUT, RAIN_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    spark = records.sparkSession
+    minutes, windows = f"{root}/minutes", f"{root}/windows"
+    ensure_table(spark, MINUTE, minutes)
+    spark.createDataFrame([], RAIN_WINDOWS).write.mode("ignore").partitionBy("day").parquet(windows)
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        days = upsert_parquet(session, accepted(minute_candidates(parse_records(batch))), MINUTE, minutes)
+        if days:
+            touched = session.read.schema(stored_schema(MINUTE)).parquet(minutes).where(F.col("day").isin(days))
+            found = rain_windows(touched, threshold).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            found.partitionBy("day").parquet(windows)
+
+    return records.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def rain_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The windows under ``root`` whose peak rate reaches the threshold."""
+    windows = spark.read.schema(RAIN_WINDOWS).parquet(f"{root}/windows")
+    return windows.where("alert").drop("alert", "day")
