@@ -17,7 +17,9 @@ from __future__ import annotations
 import re
 import sys
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
+from string import punctuation
 from types import ModuleType
 
 import numpy as np
@@ -32,7 +34,7 @@ from isobar.llm.storage import shared_folder
 
 RANK_BITS = 512
 SEGMENT_TOKENS = 1 << 20
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 600_000
 END_ID = 0
 
 SEGMENT_SCHEMA = (
@@ -96,25 +98,40 @@ def byte_letters() -> dict[int, int]:
 
 
 class Words(dict):
-    """Ids of words and of their pieces, each found when it is first asked for."""
+    """Ids of words and of their pieces, each found when it is first asked for.
+
+    When the newer half of the memory is full, the older one is forgotten; what was asked for since is in the newer.
+    """
 
     def __init__(self, vocabulary: str):
+        self.older: dict[str, bytes] = {}
         tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenize = tokenizer.model.tokenize
         self.special = {token.content: i.to_bytes(4, "little") for i, token in tokenizer.get_added_tokens_decoder().items()}
         self.pieces = regex.compile(PIECES).findall
-        self.letters = byte_letters()
+        self.letters = "".join(map(chr, map(byte_letters().get, range(256))))
 
     def __missing__(self, word: str) -> bytes:
-        pieces = [word] if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()) else self.pieces(word)
-        if len(pieces) > 1:
-            ids = b"".join([self[p] for p in pieces])
-        else:
-            letters = word.encode().decode("latin-1").translate(self.letters)
-            ids = array("I", [t.id for t in self.tokenize(letters)]).tobytes()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.found(word)
+        if len(self) >= MEMO_ENTRIES // 2:
+            self.older = dict(self)
+            self.clear()
         self[word] = ids
         return ids
 
+    def found(self, word: str) -> bytes:
+        letters = word.rstrip(punctuation)
+        if letters[1:].isalpha() and (letters[0] == " " or letters[0].isalpha()):
+            pieces = [letters, word[len(letters) :]] if len(letters) < len(word) else [word]
+        else:
+            pieces = self.pieces(word)
+        if len(pieces) > 1:
+            return b"".join([self[p] for p in pieces])
+        letters = charmap_decode(word.encode(), "strict", self.letters)[0]
+        return array("I", [t.id for t in self.tokenize(letters)]).tobytes()
+
 
 class TextEncoder:
     """Encodes texts with a byte-level BPE vocabulary, each distinct word once.
@@ -126,7 +143,8 @@ class TextEncoder:
     """
 
     def __init__(self, vocabulary: str, special: bool = False):
-        self.cut = re.compile(r"(?= \S)").split
+        self.cut_before_words = re.compile(r"(?= \S)").split
+        self.wide_space = re.compile(r"\s\s").search
         self.known = Words(vocabulary)
         self.special = self.known.special if special else {}
         self.apart = re.compile(f"({'|'.join(map(re.escape, sorted(self.special, key=len, reverse=True)))})").split
@@ -139,9 +157,14 @@ class TextEncoder:
             return b"".join(self.special[p] if i % 2 else self.plain(p) for i, p in enumerate(parts))
         return self.plain(text)
 
+    def cut(self, text: str) -> list[str]:
+        """The text in parts that no piece of the vocabulary spans."""
+        if "\0" in text or self.wide_space(text):
+            return self.cut_before_words(text)
+        # Where white space stands alone, a piece ends before it: plain string methods cut there several times faster.
+        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+
     def plain(self, text: str) -> bytes:
-        if len(self.known) > MEMO_ENTRIES:
-            self.known.clear()
         return b"".join(map(self.known.__getitem__, self.cut(text)))
 
 

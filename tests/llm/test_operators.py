@@ -62,6 +62,25 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, vocabulary):
     assert [x for r in found for x in r.ids] == line[5:900]
 
 
+def test_encoder_cuts_as_the_tokenizer_does(vocabulary):
+    """Made-up strings of white space, control characters, signs and letters in any order."""
+    parts = [" ", " ", "\n", "\t", "\r", "\0", "\x1c", "\x85", "\u3000", "'s", "'", ".", ",", "_", "a", "The", "é", "中文", "12", "²", "👍", "<|endoftext|>"]
+    plain, encoder, pick = tokenizers.Tokenizer.from_str(vocabulary), token_files.TextEncoder(vocabulary, special=True), random.Random(20)
+    for _ in range(5000):
+        text = "".join(pick.choices(parts, k=pick.randrange(12)))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_frequent_words_stay_known_when_the_memory_is_full(vocabulary, monkeypatch):
+    monkeypatch.setattr(token_files, "MEMO_ENTRIES", 20)
+    encoder, asked = token_files.TextEncoder(vocabulary), Counter()
+    tokenize = encoder.known.tokenize
+    encoder.known.tokenize = lambda letters: asked.update([letters]) or tokenize(letters)
+    for i in range(200):
+        encoder.encode(f"x often {chr(97 + i % 26)}{chr(97 + i // 26)}q")
+    assert asked["Ġoften"] == 1 and len(encoder.known) + len(encoder.known.older) <= 20
+
+
 def test_leaks_are_found_with_edits_and_clean_texts_are_left(spark):
     items = [" ".join(t.split()[:30]) for t in made_up(2, 6) if len(t) > 200]
     clean = made_up(3, 30)
