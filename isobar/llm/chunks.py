@@ -10,6 +10,7 @@ extends each match to its true ends.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -123,9 +124,14 @@ def with_bytes(kinds: DataFrame, texts: DataFrame) -> DataFrame:
     """``kinds`` (``anchor, digest, n, doc_id, row, start, size``) with their bytes as ``part``."""
     names = ["anchor", "digest", "n", "doc_id", "row", "start", "size"]
 
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = pa.array([zlib.compress(t.as_buffer(), 1) for t in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), text], ["row", "text"])
+
     def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signs, offsets = bytes_of(batch.column(0))
+            signs, offsets = bytes_of(pa.array([zlib.decompress(t.as_buffer()) for t in batch.column(0)], pa.large_binary()))
             view, places = memoryview(signs), batch.column(1)
             columns = dict(zip(names, places.flatten().flatten()))
             begin = offsets[places.value_parent_indices().to_numpy()] + columns["start"].to_numpy()
@@ -135,7 +141,9 @@ def with_bytes(kinds: DataFrame, texts: DataFrame) -> DataFrame:
 
     places = kinds.groupBy("row").agg(F.collect_list(F.struct(*names)).alias("places"))
     schema = ", ".join(f"{n} long" for n in names)
-    return texts.join(places, "row").select("text", "places").mapInArrow(parts, f"{schema}, part binary")
+    # Whole texts are most of what this join shuffles; deflated they take a good deal less than by Spark's fast codec alone.
+    small = texts.select("row", "text").mapInArrow(packed, "row long, text binary")
+    return small.join(places, "row").select("text", "places").mapInArrow(parts, f"{schema}, part binary")
 
 
 def shared_parts(kinds: DataFrame, length: int) -> DataFrame:

@@ -281,6 +281,16 @@ def test_shared_passages_to_the_byte(spark):
         assert sorted((tuple(r) for r in found), key=str) == plain_passages([*enumerate(texts)], length)
 
 
+def test_texts_are_shuffled_small(spark):
+    """Texts reach the join with the places of their chunks in fewer bytes than they have."""
+    texts = documents(spark, [t for t in made_up(17, 30) if len(t) > 600]).selectExpr("doc_id as row", "cast(text as binary) as text")
+    kinds = texts.selectExpr("row as anchor", "row as digest", "1L as n", "row as doc_id", "row", "5L as start", "300L as size")
+    found = chunks.with_bytes(kinds, texts)
+    assert {r.row: bytes(r.part) for r in found.collect()} == {r.row: bytes(r.text)[5:305] for r in texts.collect()}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.rindex("MapInArrow packed")
+
+
 def test_rows_that_share_an_id_keep_their_passages(spark):
     own = [t for t in made_up(16, 30) if len(t) > 600][:6]
     rows = [(1, own[0]), (1, own[0]), (1, own[0]), (None, own[1]), (None, own[2]), (None, own[1][50:400]), (2, own[2][:300] + own[3]), (3, own[4])]
